@@ -1,0 +1,64 @@
+"""Joins on keys that may be heavily skewed.
+
+A fact table keyed by customer can hold a third of its rows under one key. A
+plain shuffle join would send all of them to one task. ``hot_keys`` finds the
+keys heavy enough to matter; ``skew_safe_join`` serves those from a broadcast
+copy of their few dimension rows and shuffles only the rest.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = 0.5) -> DataFrame:
+    """Keys holding at least ``share`` of one shuffle partition's even load.
+
+    With P shuffle partitions and N non-null keyed rows, a key is hot when it
+    has at least ``share * N / P`` rows. Their counts add up to at most N, so
+    there are at most ``P / share`` hot keys: a size bound that does not grow
+    with the data, which makes the result safe to broadcast. Counting is a
+    partial aggregate, so the heavy keys themselves are reduced before the
+    shuffle.
+    """
+    keyed = facts.select(key).filter(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    partitions = shuffle_partitions(facts)
+    total = keyed.select(F.count(F.lit(1))).scalar()
+    bound = int(partitions / share) + 1
+    return (
+        counts.filter(F.col("_rows") * F.lit(partitions) >= total * F.lit(share))
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(bound)
+        .select(key)
+    )
+
+
+def skew_safe_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    share: float = 0.5,
+) -> DataFrame:
+    """Join ``facts`` to ``dim`` on ``key`` with heavy fact keys split off.
+
+    ``dim`` must hold at most one row per key (it is the lookup side). Rows
+    of hot keys join a broadcast of the hot keys' dimension rows, whose size
+    is bounded by ``hot_keys``; all other rows take an ordinary shuffle join.
+    The union of the two parts equals the plain join. ``how`` is 'left' or
+    'inner'.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("skew_safe_join supports 'left' and 'inner'")
+    hot = hot_keys(facts, key, share).withColumn("_hot", F.lit(True))
+    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
+    tagged = facts.join(F.broadcast(hot), key, "left")
+    cold_part = tagged.filter(F.col("_hot").isNull()).drop("_hot").join(dim, key, how)
+    hot_part = tagged.filter(F.col("_hot")).drop("_hot").join(F.broadcast(hot_dim), key, how)
+    return cold_part.unionByName(hot_part)
