@@ -264,3 +264,212 @@ def attribute_distribution_check(spark: SparkSession, tables_dir: str) -> DataFr
     n = layers.cardholders.count()
     expected = [("card_type", "Silver", n // 2), ("card_type", "Gold", n // 4), ("card_type", "Platinum", n - n // 2 - n // 4)]
     return profiling.attribute_distribution_check(layers.cardholders, expected)
+
+
+# --- stored jobs ---------------------------------------------------------------------
+
+from walletshare.operators.quality import ChecksFailed
+from walletshare.plans import pipeline
+from walletshare.session import new_run_folder
+from walletshare.sources import loading, staged as staged_src
+from walletshare.sources.csv_export import as_text, read_export
+from walletshare.sources.store import read_table
+
+
+def _workspace(spark: SparkSession, kind: str) -> pipeline.Workspace:
+    return pipeline.Workspace(new_run_folder(spark, kind))
+
+
+def land_raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the transaction feed unchanged with provenance; returns the raw layer."""
+    ws = _workspace(spark, "land-transactions")
+    return pipeline.land_transactions(spark, pipeline.feed_paths(tables_dir), ws)
+
+
+def land_raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the customer master unchanged with provenance; returns the raw layer."""
+    ws = _workspace(spark, "land-customers")
+    return pipeline.land_customers(spark, pipeline.feed_paths(tables_dir), ws)
+
+
+def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the master and store the customer dimension (unique, non-null ids)."""
+    ws = _workspace(spark, "clean-customers")
+    pipeline.land_customers(spark, pipeline.feed_paths(tables_dir), ws)
+    return pipeline.clean_customers(spark, ws)
+
+
+def _cleaned(spark: SparkSession, tables_dir: str, kind: str) -> tuple[pipeline.Workspace, list[str]]:
+    ws = _workspace(spark, kind)
+    feeds = pipeline.feed_paths(tables_dir)
+    categories = Layers(spark, tables_dir).categories
+    pipeline.land_customers(spark, feeds, ws)
+    pipeline.land_transactions(spark, feeds, ws)
+    pipeline.clean_customers(spark, ws)
+    pipeline.clean_transactions(spark, ws, categories)
+    return ws, categories
+
+
+def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store accepted transactions and the quarantine; returns the accepted table."""
+    ws, _ = _cleaned(spark, tables_dir, "clean-transactions")
+    return read_table(spark, ws.accepted)
+
+
+def quarantine_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store accepted transactions and the quarantine; returns the quarantine."""
+    ws, _ = _cleaned(spark, tables_dir, "quarantine-transactions")
+    return read_table(spark, ws.rejects)
+
+
+def _with_mart(spark: SparkSession, tables_dir: str, kind: str) -> tuple[pipeline.Workspace, list[str]]:
+    ws, categories = _cleaned(spark, tables_dir, kind)
+    pipeline.build_mart(spark, ws)
+    return ws, categories
+
+
+def build_spend_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the spend mart (after landing and cleaning); returns it."""
+    ws, _ = _with_mart(spark, tables_dir, "spend-mart")
+    return read_table(spark, ws.mart)
+
+
+def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of every stored layer after a run up to the mart."""
+    ws, _ = _with_mart(spark, tables_dir, "layer-counts")
+    return pipeline.layer_row_counts(spark, ws)
+
+
+def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All data-quality checks over the stored layers, reported without raising."""
+    ws, categories = _with_mart(spark, tables_dir, "validation-report")
+    report, _ = pipeline.validate_layers(spark, ws, categories)
+    return report
+
+
+def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All data-quality checks; raises once naming every failure after storing the report."""
+    ws, categories = _with_mart(spark, tables_dir, "validate-layers")
+    report, failed = pipeline.validate_layers(spark, ws, categories)
+    if failed:
+        raise ChecksFailed(failed)
+    return report
+
+
+def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the stored mart as one headed CSV file; returns the file read back as text."""
+    from walletshare.schema import MART_COLUMNS
+    from walletshare.sources.csv_export import export_csv
+
+    ws, _ = _with_mart(spark, tables_dir, "export-mart")
+    mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
+    folder = export_csv(mart, ws.exports, expected_rows=mart.count())
+    return read_export(spark, folder, MART_COLUMNS)
+
+
+def export_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows lost or altered by exporting the mart and reading it back (empty when exact)."""
+    from walletshare.operators.setops import bag_diff
+    from walletshare.schema import MART_COLUMNS
+    from walletshare.sources.csv_export import export_csv
+
+    ws, _ = _with_mart(spark, tables_dir, "export-roundtrip")
+    mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
+    folder = export_csv(mart, ws.exports)
+    back = read_export(spark, folder, MART_COLUMNS)
+    return bag_diff(as_text(mart), back)
+
+
+def publish_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate, export and load once; returns the serving table (unchanged when blocked)."""
+    ws, categories = _with_mart(spark, tables_dir, "publish-mart")
+    pipeline.publish_mart(spark, ws, categories)
+    return pipeline.serving_rows(spark, ws)
+
+
+def raw_to_answers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run from raw feeds to the stored answers; returns the monthly dominant categories."""
+    ws = _workspace(spark, "raw-to-answers")
+    categories = Layers(spark, tables_dir).categories
+    result = pipeline.run_all(spark, pipeline.feed_paths(tables_dir), ws, categories)
+    return result.answers["monthly_dominant_category"]
+
+
+def landed_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file of the landed raw layer: arrival, rows and distinct ids."""
+    ws = _workspace(spark, "landed-per-file")
+    landed = pipeline.land_transactions(spark, pipeline.feed_paths(tables_dir), ws)
+    arrivals = Layers(spark, tables_dir).raw.groupBy(F.col("source_file").alias("_source_file")).agg(
+        F.min("received_at").alias("received_at")
+    )
+    per_file = profiling.landed_rows_per_file(landed.withColumn("received_at", F.lit(None).cast("timestamp")))
+    return per_file.drop("received_at").join(
+        arrivals.withColumnRenamed("_source_file", "source_file"), "source_file", "left"
+    ).select("source_file", "received_at", "rows", "distinct_txn_ids", "null_txn_ids")
+
+
+# --- staged exports and the serving load ---------------------------------------------------
+
+def parse_staged_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged export lines parsed into the eleven named text fields."""
+    return staged_src.parse_staged_exports(Layers(spark, tables_dir).inputs.staged_exports)
+
+
+def serving_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged field that breaks the serving contract, with its problem."""
+    parsed = staged_src.parse_staged_exports(Layers(spark, tables_dir).inputs.staged_exports)
+    return staged_src.serving_contract_violations(parsed)
+
+
+def _loaded(spark: SparkSession, tables_dir: str, kind: str) -> tuple[loading.ServingStore, loading.LoadRun]:
+    store = loading.ServingStore(new_run_folder(spark, kind))
+    run = loading.load_once(spark, Layers(spark, tables_dir).inputs.staged_exports, store)
+    return store, run
+
+
+def load_mart_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every staged copy once into a fresh serving table; returns the table."""
+    store, _ = _loaded(spark, tables_dir, "load-once")
+    return loading.serving_table(spark, store)
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, rows parsed and rows loaded of every staged copy, newest first."""
+    store, _ = _loaded(spark, tables_dir, "load-history")
+    return loading.load_history(spark, store)
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load stopped after writing rows but before recording them, then rerun from the start.
+
+    The unrecorded rows stay invisible and the rerun loads every copy once,
+    so the table equals one uninterrupted load.
+    """
+    staged = Layers(spark, tables_dir).inputs.staged_exports
+    store = loading.ServingStore(new_run_folder(spark, "resume-load"))
+    stopped = loading.start_load(spark, staged, store)
+    loading.write_rows(spark, staged, store, stopped)
+    loading.load_once(spark, staged, store)
+    loading.load_once(spark, staged, store)
+    return loading.serving_table(spark, store)
+
+
+def serving_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count against loaded lines, and customer-months without exactly four rows."""
+    store, _ = _loaded(spark, tables_dir, "serving-checks")
+    table = loading.serving_table(spark, store)
+    expected = loading.read_ledger(spark, store).agg(F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("e"))
+    observed = table.agg(F.count(F.lit(1)).alias("o"))
+    groups = table.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.count_if(F.col("_n") != 4).alias("g")
+    )
+    row_count = observed.select(
+        F.lit("row_count").alias("check"), F.col("o").cast("long").alias("observed"),
+        expected.select("e").scalar().cast("long").alias("expected"),
+    )
+    group_check = groups.select(
+        F.lit("groups_not_n").alias("check"), F.col("g").cast("long").alias("observed"),
+        F.lit(0).cast("long").alias("expected"),
+    )
+    both = row_count.unionByName(group_check)
+    return both.withColumn("passed", F.col("observed") == F.col("expected"))
