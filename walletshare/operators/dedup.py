@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,21 +21,30 @@ def keep_smallest(
     tie-breaks, so exact copies give the same survivor and the result never
     depends on row order or partitioning.
 
-    This is a ``min`` of a struct, an ordinary aggregate: each task reduces its
-    own rows before the shuffle, so a key with a huge number of copies costs
-    one row per task in the exchange instead of pinning one task. A key that
-    is null forms one group like any other value; filter it out first if it
-    should not.
+    Two steps keep this cheap and skew-proof:
 
-    ``count_col``, when given, holds how many input rows each survivor stood for.
+    1. Exact copies collapse in a hash aggregate over all columns, which
+       combines map-side: a row repeated any number of times leaves each task
+       as one row with its count.
+    2. The remaining distinct variants of each key (corrections, not copies)
+       are ranked with ``row_number`` and the first kept; Spark plans the
+       filter on the rank as a group limit before the shuffle's sort.
+
+    A null key forms one group like any other value; filter it out first if
+    it should not. ``count_col``, when given, holds how many input rows each
+    survivor stood for.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     fields = list(order) + rest
-    aggs = [F.min(F.struct(*[F.col(c) for c in fields])).alias("_survivor")]
+    variants = df.groupBy(key, *fields).agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy(key)
+    ranked = variants.withColumn(
+        "_rank", F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_first() for c in fields]))
+    )
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [key] + [F.col(f"_survivor.{c}").alias(c) for c in df.columns if c != key]
+        ranked = ranked.withColumn(count_col, F.sum("_copies").over(w))
+    out = ranked.filter(F.col("_rank") == 1)
+    cols = [key] + [c for c in df.columns if c != key]
     if count_col:
-        cols.append(F.col(count_col))
+        cols.append(count_col)
     return out.select(*cols)

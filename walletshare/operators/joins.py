@@ -12,6 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Most rows a lookup side may have to be broadcast whole.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check stays cheap on a
+    large table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot: DataFrame | None = None) -> DataFrame:
+    """Join facts to a lookup side with at most one row per key.
+
+    A lookup side proven small by ``fits_broadcast`` is broadcast whole, so
+    skew in the facts costs nothing. Beyond that bound the join becomes
+    ``skew_safe_join``: heavy keys from a bounded broadcast, the rest shuffled.
+    """
+    if fits_broadcast(dim, max_broadcast_rows):
+        return facts.join(F.broadcast(dim), key, how)
+    return skew_safe_join(facts, dim, key, how, hot=hot)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -23,13 +49,15 @@ def hot_keys(facts: DataFrame, key: str, share: float = 0.5) -> DataFrame:
     has at least ``share * N / P`` rows. Their counts add up to at most N, so
     there are at most ``P / share`` hot keys: a size bound that does not grow
     with the data, which makes the result safe to broadcast. Counting is a
-    partial aggregate, so the heavy keys themselves are reduced before the
-    shuffle.
+    partial aggregate over the key column alone, so heavy keys are reduced
+    before the shuffle, and N is summed from the same counts.
     """
-    keyed = facts.select(key).filter(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (
+        facts.select(key).filter(F.col(key).isNotNull())
+        .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    )
     partitions = shuffle_partitions(facts)
-    total = keyed.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_rows")).scalar()
     bound = int(partitions / share) + 1
     return (
         counts.filter(F.col("_rows") * F.lit(partitions) >= total * F.lit(share))
@@ -45,20 +73,24 @@ def skew_safe_join(
     key: str,
     how: str = "left",
     share: float = 0.5,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key`` with heavy fact keys split off.
 
     ``dim`` must hold at most one row per key (it is the lookup side). Rows
     of hot keys join a broadcast of the hot keys' dimension rows, whose size
     is bounded by ``hot_keys``; all other rows take an ordinary shuffle join.
-    The union of the two parts equals the plain join. ``how`` is 'left' or
-    'inner'.
+    The union of the two parts equals the plain join whatever keys are
+    called hot, so ``hot`` may be found on a cheaper relation with the same
+    key distribution (for example the raw rows before de-duplication).
+    ``how`` is 'left' or 'inner'.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner'")
-    hot = hot_keys(facts, key, share).withColumn("_hot", F.lit(True))
-    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
-    tagged = facts.join(F.broadcast(hot), key, "left")
+    hot_set = (hot if hot is not None else hot_keys(facts, key, share)).select(key)
+    hot_set = hot_set.withColumn("_hot", F.lit(True))
+    hot_dim = dim.join(F.broadcast(hot_set.select(key)), key, "left_semi")
+    tagged = facts.join(F.broadcast(hot_set), key, "left")
     cold_part = tagged.filter(F.col("_hot").isNull()).drop("_hot").join(dim, key, how)
     hot_part = tagged.filter(F.col("_hot")).drop("_hot").join(F.broadcast(hot_dim), key, how)
     return cold_part.unionByName(hot_part)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from walletshare.functions import is_iso_date, parse_amount, row_hash, title_case
 from walletshare.operators.dedup import keep_smallest
-from walletshare.operators.joins import skew_safe_join
+from walletshare.operators.joins import BROADCAST_ROW_LIMIT, hot_keys, lookup_join
 from walletshare.schema import AMOUNT_TYPE, CUSTOMER_COLUMNS, TXN_COLUMNS
 
 #: Survivor order among copies of one txn_id, compared as raw text.
@@ -63,7 +63,8 @@ def known_customer_keys(cardholders: DataFrame) -> DataFrame:
     )
 
 
-def classify_transactions(raw: DataFrame, cardholders: DataFrame) -> DataFrame:
+def classify_transactions(raw: DataFrame, cardholders: DataFrame,
+                          max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per survivor and per null-key raw row, with its verdict.
 
     Columns: the six raw fields, ``row_hash``, ``copies`` (raw rows the row
@@ -77,7 +78,11 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame) -> DataFrame:
         F.lit("missing_key").alias("_first_reason"),
     )
     survivors = deduplicate(raw, count_col="copies")
-    checked = skew_safe_join(survivors, known_customer_keys(cardholders), "customer_id", "left")
+    # A small master is broadcast whole. A large one is joined with heavy
+    # customers split off; those are found on the raw customer column alone,
+    # a cheap column-pruned count with the same skew as the survivors.
+    checked = lookup_join(survivors, known_customer_keys(cardholders), "customer_id", "left",
+                          max_broadcast_rows=max_broadcast_rows, hot=hot_keys(raw, "customer_id"))
     checked = checked.select(
         *TXN_COLUMNS, "row_hash", "copies", "_known", F.lit(None).cast("string").alias("_first_reason")
     )

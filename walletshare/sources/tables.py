@@ -25,12 +25,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Tables large enough that their scan should use every core.
+FACT_TABLES = ("card_txns",)
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed delivered as a few large files with one row group each is read
+    by one task per row group, which would leave hashing, parsing and
+    partial aggregation on one core. Such a scan is redistributed round-robin
+    (no key, so no hot key can concentrate). A scan that already has enough
+    partitions, the normal case for a large table, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table; known tables use their declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if name in FACT_TABLES:
+        df = spread_small_scan(df)
+    return df
 
 
 @dataclass(frozen=True)
