@@ -13,6 +13,7 @@ def keep_smallest(
     key: str,
     order: Sequence[str],
     count_col: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` tuple.
 
@@ -32,11 +33,13 @@ def keep_smallest(
 
     A null key forms one group like any other value; filter it out first if
     it should not. ``count_col``, when given, holds how many input rows each
-    survivor stood for.
+    survivor stood for; with ``weight`` each input row stands for that many
+    rows (for merging survivors that already carry their counts).
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    rest = [c for c in df.columns if c != key and c not in order and c != weight]
     fields = list(order) + rest
-    variants = df.groupBy(key, *fields).agg(F.count(F.lit(1)).alias("_copies"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    variants = df.groupBy(key, *fields).agg(n.alias("_copies"))
     w = Window.partitionBy(key)
     ranked = variants.withColumn(
         "_rank", F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_first() for c in fields]))
@@ -44,7 +47,7 @@ def keep_smallest(
     if count_col:
         ranked = ranked.withColumn(count_col, F.sum("_copies").over(w))
     out = ranked.filter(F.col("_rank") == 1)
-    cols = [key] + [c for c in df.columns if c != key]
+    cols = [key] + [c for c in df.columns if c != key and c != weight]
     if count_col:
         cols.append(count_col)
     return out.select(*cols)

@@ -21,7 +21,7 @@ rejects and the funnel are projections of that one relation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletshare.functions import is_iso_date, parse_amount, row_hash, title_case
@@ -63,6 +63,34 @@ def known_customer_keys(cardholders: DataFrame) -> DataFrame:
     )
 
 
+def parse_amount_value() -> Column:
+    """The survivor's amount as decimal(12,2), null when unparseable (rule 4)."""
+    return parse_amount("amount", AMOUNT_TYPE)
+
+
+def judge_survivors(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame | None = None,
+                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash`` and ``copies``).
+
+    A small master is broadcast whole. A large one is joined with heavy
+    customers split off (``hot``, when given, names them; it may come from a
+    cheaper relation with the same skew, such as the raw customer column).
+    """
+    checked = lookup_join(survivors, known_customer_keys(cardholders), "customer_id", "left",
+                          max_broadcast_rows=max_broadcast_rows, hot=hot)
+    amount_value = parse_amount_value()
+    reason = (
+        F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
+        .when(amount_value.isNull(), F.lit("unparseable_amount"))
+        .when(~is_iso_date("txn_date"), F.lit("unparseable_date"))
+    )
+    return checked.select(
+        *TXN_COLUMNS, "row_hash", "copies",
+        amount_value.alias("amount_value"),
+        reason.alias("reason"),
+    )
+
+
 def classify_transactions(raw: DataFrame, cardholders: DataFrame,
                           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per survivor and per null-key raw row, with its verdict.
@@ -74,31 +102,13 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame,
     missing = with_row_hash(raw.select(*TXN_COLUMNS).filter(F.col("txn_id").isNull())).select(
         *TXN_COLUMNS, "row_hash",
         F.lit(1).cast("long").alias("copies"),
-        F.lit(True).alias("_known"),
-        F.lit("missing_key").alias("_first_reason"),
+        parse_amount_value().alias("amount_value"),
+        F.lit("missing_key").alias("reason"),
     )
     survivors = deduplicate(raw, count_col="copies")
-    # A small master is broadcast whole. A large one is joined with heavy
-    # customers split off; those are found on the raw customer column alone,
-    # a cheap column-pruned count with the same skew as the survivors.
-    checked = lookup_join(survivors, known_customer_keys(cardholders), "customer_id", "left",
-                          max_broadcast_rows=max_broadcast_rows, hot=hot_keys(raw, "customer_id"))
-    checked = checked.select(
-        *TXN_COLUMNS, "row_hash", "copies", "_known", F.lit(None).cast("string").alias("_first_reason")
-    )
-    both = checked.unionByName(missing)
-    amount_value = parse_amount("amount", AMOUNT_TYPE)
-    reason = (
-        F.when(F.col("_first_reason").isNotNull(), F.col("_first_reason"))
-        .when(F.col("_known").isNull(), F.lit("unknown_customer"))
-        .when(amount_value.isNull(), F.lit("unparseable_amount"))
-        .when(~is_iso_date("txn_date"), F.lit("unparseable_date"))
-    )
-    return both.select(
-        *TXN_COLUMNS, "row_hash", "copies",
-        amount_value.alias("amount_value"),
-        reason.alias("reason"),
-    )
+    judged = judge_survivors(survivors, cardholders, hot=hot_keys(raw, "customer_id"),
+                             max_broadcast_rows=max_broadcast_rows)
+    return judged.unionByName(missing)
 
 
 def accepted_transactions(classified: DataFrame, categories: list[str]) -> DataFrame:
