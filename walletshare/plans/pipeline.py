@@ -10,6 +10,7 @@ cluster must be shared storage (see ``session.checkpoint_root``).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,9 +219,11 @@ def staged_lines_of_export(spark: SparkSession, folder: str, file_name: str = "m
     """
     header = ",".join(MART_COLUMNS)
     lines = spark.read.text(f"{folder}/{file_name}")
+    # One fixed staging time: every query over these lines must see the same copy.
+    staged_at = datetime.now(timezone.utc)
     return lines.select(
         F.lit(file_name).alias("file_name"),
-        F.current_timestamp().alias("staged_at"),
+        F.lit(staged_at).cast("timestamp").alias("staged_at"),
         F.when(F.col("value") == header, F.lit(1).cast("long"))
         .otherwise(F.monotonically_increasing_id() + 2).alias("line_no"),
         F.col("value").alias("line"),
