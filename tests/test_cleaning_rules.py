@@ -31,7 +31,7 @@ def test_null_first_and_invalid_copy_can_win(spark):
     out = {r.txn_id: r for r in _classify(spark, rows).collect()}
     assert out["T1"].txn_date is None and out["T1"].reason == "unparseable_date"
     assert out["T2"].amount == "$1" and out["T2"].reason == "unparseable_amount"
-    assert out["T1"].copies == 2
+    assert cleaning.deduplicate(txns(spark, rows), count_col="copies").filter("txn_id = 'T1'").first().copies == 2
 
 
 def test_null_keys_each_rejected_and_bad_dates(spark):
@@ -91,7 +91,7 @@ def test_funnel_balances(spark):
     rows = [(None, "C1", "2025-01-05", "M1", "Fuel", "1.00"), ("T1", "C1", "2025-01-05", "M1", "Fuel", "1.00"),
             ("T1", "C1", "2025-01-05", "M1", "Fuel", "1.00"), ("T1", "C1", "2025-01-05", "M1", "Fuel", "1.00"),
             ("T2", "C9", "2025-01-05", "M1", "Fuel", "1.00"), ("T3", "C1", "2025-01-05", "M1", "Fuel", "x")]
-    f = cleaning.cleaning_funnel(_classify(spark, rows)).first().asDict()
+    f = cleaning.cleaning_funnel(_classify(spark, rows), txns(spark, rows)).first().asDict()
     assert f == {"raw_rows": 6, "missing_key": 1, "duplicates_dropped": 2, "unknown_customer": 1,
                  "unparseable_amount": 1, "unparseable_date": 0, "accepted": 1}
 

@@ -129,7 +129,8 @@ def late_arrivals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts through cleaning; raw rows equal the sum of the other six."""
-    return cleaning.cleaning_funnel(Layers(spark, tables_dir).classified)
+    layers = Layers(spark, tables_dir)
+    return cleaning.cleaning_funnel(layers.classified, layers.raw)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,27 +22,32 @@ def keep_smallest(
     tie-breaks, so exact copies give the same survivor and the result never
     depends on row order or partitioning.
 
-    Two steps keep this cheap and skew-proof:
-
-    1. Exact copies collapse in a hash aggregate over all columns, which
-       combines map-side: a row repeated any number of times leaves each task
-       as one row with its count.
-    2. The remaining distinct variants of each key (corrections, not copies)
-       are ranked with ``row_number`` and the first kept; Spark plans the
-       filter on the rank as a group limit before the shuffle's sort.
+    Without counts this is one window: ``row_number`` over the key, filtered
+    to 1. Spark plans that filter as a group limit on both sides of the
+    shuffle, so each task first keeps only its best row per key; a key
+    repeated any number of times leaves each task as one row, and the fact
+    table is shuffled once.
+
+    With ``count_col`` (how many input rows each survivor stood for) or
+    ``weight`` (each input row stands for that many rows, for merging
+    survivors that already carry counts), exact copies are first collapsed
+    in a hash aggregate, which combines map-side as well, and the remaining
+    variants are ranked.
 
     A null key forms one group like any other value; filter it out first if
-    it should not. ``count_col``, when given, holds how many input rows each
-    survivor stood for; with ``weight`` each input row stands for that many
-    rows (for merging survivors that already carry their counts).
+    it should not.
     """
     rest = [c for c in df.columns if c != key and c not in order and c != weight]
     fields = list(order) + rest
+    by_order = [F.col(c).asc_nulls_first() for c in fields]
+    if not count_col and not weight:
+        first = F.row_number().over(Window.partitionBy(key).orderBy(*by_order))
+        return df.withColumn("_rank", first).filter(F.col("_rank") == 1).drop("_rank")
     n = F.sum(weight) if weight else F.count(F.lit(1))
     variants = df.groupBy(key, *fields).agg(n.alias("_copies"))
     w = Window.partitionBy(key)
     ranked = variants.withColumn(
-        "_rank", F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_first() for c in fields]))
+        "_rank", F.row_number().over(w.orderBy(*by_order))
     )
     if count_col:
         ranked = ranked.withColumn(count_col, F.sum("_copies").over(w))

@@ -70,7 +70,7 @@ def parse_amount_value() -> Column:
 
 def judge_survivors(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame | None = None,
                     max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash`` and ``copies``).
+    """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash``; ``copies`` is kept if present).
 
     A small master is broadcast whole. A large one is joined with heavy
     customers split off (``hot``, when given, names them; it may come from a
@@ -84,8 +84,9 @@ def judge_survivors(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame
         .when(amount_value.isNull(), F.lit("unparseable_amount"))
         .when(~is_iso_date("txn_date"), F.lit("unparseable_date"))
     )
+    extra = ["copies"] if "copies" in survivors.columns else []
     return checked.select(
-        *TXN_COLUMNS, "row_hash", "copies",
+        *TXN_COLUMNS, "row_hash", *extra,
         amount_value.alias("amount_value"),
         reason.alias("reason"),
     )
@@ -95,17 +96,16 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame,
                           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per survivor and per null-key raw row, with its verdict.
 
-    Columns: the six raw fields, ``row_hash``, ``copies`` (raw rows the row
-    stands for), ``amount_value`` (parsed decimal) and ``reason`` (null when
-    accepted).
+    Columns: the six raw fields, ``row_hash``, ``amount_value`` (parsed
+    decimal) and ``reason`` (null when accepted). Dropped copies are not
+    rows here; ``cleaning_funnel`` counts them from the raw feed.
     """
     missing = with_row_hash(raw.select(*TXN_COLUMNS).filter(F.col("txn_id").isNull())).select(
         *TXN_COLUMNS, "row_hash",
-        F.lit(1).cast("long").alias("copies"),
         parse_amount_value().alias("amount_value"),
         F.lit("missing_key").alias("reason"),
     )
-    survivors = deduplicate(raw, count_col="copies")
+    survivors = deduplicate(raw)
     judged = judge_survivors(survivors, cardholders, hot=hot_keys(raw, "customer_id"),
                              max_broadcast_rows=max_broadcast_rows)
     return judged.unionByName(missing)
@@ -139,19 +139,36 @@ def rejected_transactions(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*TXN_COLUMNS, "reason")
 
 
-def cleaning_funnel(classified: DataFrame) -> DataFrame:
-    """One row of counts through cleaning; raw_rows equals the sum of the other six."""
+def cleaning_funnel(classified: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """One row of counts through cleaning; raw_rows equals the sum of the other six.
+
+    Dropped copies are the keyed raw rows minus the survivors. They are
+    counted from ``raw`` (the feed the verdicts came from) or, for verdicts
+    that carry ``copies``, from those counts.
+    """
     reason = F.col("reason")
     keyed = F.col("txn_id").isNotNull()
-    return classified.agg(
-        F.sum("copies").cast("long").alias("raw_rows"),
+    verdicts = classified.agg(
+        F.count_if(keyed).cast("long").alias("survivors"),
+        (F.sum(F.col("copies")) if "copies" in classified.columns else F.lit(None)).cast("long").alias("_copies"),
         F.count_if(reason == "missing_key").cast("long").alias("missing_key"),
-        F.coalesce(F.sum(F.when(keyed, F.col("copies") - 1)), F.lit(0)).cast("long").alias("duplicates_dropped"),
         F.count_if(reason == "unknown_customer").cast("long").alias("unknown_customer"),
         F.count_if(reason == "unparseable_amount").cast("long").alias("unparseable_amount"),
         F.count_if(reason == "unparseable_date").cast("long").alias("unparseable_date"),
         F.count_if(reason.isNull()).cast("long").alias("accepted"),
     )
+    if raw is not None:
+        raw_rows = raw.select(F.count(F.lit(1)).cast("long")).scalar()
+        keyed_rows = raw.select(F.count_if(F.col("txn_id").isNotNull()).cast("long")).scalar()
+    else:
+        raw_rows = F.col("_copies")
+        keyed_rows = F.col("_copies") - F.col("missing_key")
+    return verdicts.select(
+        raw_rows.alias("raw_rows"),
+        "missing_key",
+        (keyed_rows - F.col("survivors")).cast("long").alias("duplicates_dropped"),
+        "unknown_customer", "unparseable_amount", "unparseable_date", "accepted",
+    )
 
 
 def clean_customers(cardholders: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +58,6 @@ class Workspace:
     def clean_customers(self) -> str:
         return self.path("clean_customers")
 
-    @property
-    def classified(self) -> str:
-        return self.path("classified_transactions")
-
     @property
     def accepted(self) -> str:
         return self.path("accepted_transactions")
@@ -144,20 +141,23 @@ def clean_customers(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, ws: Workspace, categories: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Store verdicts once, then the accepted and rejected tables derived from them.
+    """Store the accepted and rejected tables, both derived from one verdict pass.
 
-    The verdict relation is written first and both outputs read it back, so
-    deduplication and the customer lookup run once however many outputs and
-    checks follow. Fails on a category outside ``categories`` or an
+    The verdicts are computed once and kept (memory, spilling to disk) while
+    both tables are written and the funnel is counted, so deduplication and
+    the customer lookup run once. A lost executor only means its cached
+    blocks are recomputed. Fails on a category outside ``categories`` or an
     unbalanced funnel.
     """
     raw = read_table(spark, ws.raw_transactions).select(*TXN_COLUMNS)
     customers = read_table(spark, ws.clean_customers)
-    write_table(cleaning.classify_transactions(raw, customers), ws.classified)
-    classified = read_table(spark, ws.classified)
-    write_table(cleaning.accepted_transactions(classified, categories), ws.accepted)
-    write_table(cleaning.rejected_transactions(classified), ws.rejects)
-    funnel = cleaning.cleaning_funnel(classified).first()
+    classified = cleaning.classify_transactions(raw, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(cleaning.accepted_transactions(classified, categories), ws.accepted)
+        write_table(cleaning.rejected_transactions(classified), ws.rejects)
+        funnel = cleaning.cleaning_funnel(classified, raw).first()
+    finally:
+        classified.unpersist()
     parts = sum(funnel[c] for c in ("missing_key", "duplicates_dropped", "unknown_customer",
                                      "unparseable_amount", "unparseable_date", "accepted"))
     if funnel["raw_rows"] != parts:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletshare.functions import month_of
-from walletshare.operators.quality import check_row, require, stack_checks
+from walletshare.operators.quality import require
 from walletshare.operators.setops import bag_diff
 from walletshare.schema import REJECT_REASONS
 
@@ -111,6 +111,81 @@ def layer_row_counts(layers: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+#: Order of the checks in the report.
+CHECK_ORDER = ("customer_key_unique", "accepted_key_unique", "funnel_balances", "reasons_known",
+               "categories_canonical", "mart_txns_conserved", "mart_spend_conserved", "one_dominant", "share_sum")
+
+
+def layer_facts(
+    customers: DataFrame,
+    raw: DataFrame,
+    accepted: DataFrame,
+    rejects: DataFrame,
+    mart: DataFrame,
+    categories: list[str],
+) -> dict[str, DataFrame]:
+    """One single-row aggregate per layer holding every number the checks need.
+
+    Each is one job with one partially aggregated shuffle; nothing but these
+    rows is ever collected.
+    """
+    outside = ~F.coalesce(F.col("merchant_category").isin(categories), F.lit(False))
+    return {
+        "customers": customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)),
+                       F.lit(0)).cast("long").alias("bad_customer_keys")),
+        "accepted": accepted.groupBy("txn_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"), F.count_if(outside).alias("_outside"),
+        ).agg(
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_accepted"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("accepted_rows"),
+            F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("accepted_amount"),
+            F.coalesce(F.sum("_outside"), F.lit(0)).cast("long").alias("outside_domain"),
+        ),
+        "rejects": rejects.agg(
+            F.count(F.lit(1)).cast("long").alias("reject_rows"),
+            F.count_if(~F.coalesce(F.col("reason").isin(list(REJECT_REASONS)), F.lit(False))).cast("long")
+            .alias("unknown_reasons"),
+        ),
+        "raw": raw.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_rows"),
+            F.coalesce(F.sum(F.when(F.col("txn_id").isNotNull(), F.col("_n") - 1)), F.lit(0)).cast("long")
+            .alias("dropped_copies"),
+        ),
+        "mart": mart.groupBy(*CM).agg(
+            F.count_if(F.col("is_dominant") == 1).alias("_flags"),
+            F.sum("spend_share").alias("_sum"),
+            F.count_if(F.col("spend_share").isNull()).alias("_nulls"),
+            F.sum("txns").alias("_txns"),
+            F.sum("spend").alias("_spend"),
+        ).agg(
+            F.coalesce(F.sum("_txns"), F.lit(0)).cast("long").alias("mart_txns"),
+            F.coalesce(F.sum("_spend"), F.lit(0)).cast("decimal(38,2)").alias("mart_spend"),
+            F.count_if(F.col("_flags") != 1).cast("long").alias("bad_dominant"),
+            F.count_if((F.col("_nulls") > 0) | F.col("_sum").isNull()
+                       | (F.abs(F.col("_sum") - F.lit(1)) > F.lit("0.0001").cast("decimal(10,6)"))).cast("long")
+            .alias("bad_share_sum"),
+        ),
+    }
+
+
+def report_rows(facts: dict[str, dict]) -> list[tuple[str, str, str, bool]]:
+    """The nine (check, observed, expected, passed) rows from the collected layer facts."""
+    c, a, r, w, m = facts["customers"], facts["accepted"], facts["rejects"], facts["raw"], facts["mart"]
+    observed = {
+        "customer_key_unique": c["bad_customer_keys"],
+        "accepted_key_unique": a["repeated_accepted"],
+        "funnel_balances": w["raw_rows"] - w["dropped_copies"] - r["reject_rows"] - a["accepted_rows"],
+        "reasons_known": r["unknown_reasons"],
+        "categories_canonical": a["outside_domain"],
+        "mart_txns_conserved": m["mart_txns"] - a["accepted_rows"],
+        "mart_spend_conserved": m["mart_spend"] - a["accepted_amount"],
+        "one_dominant": m["bad_dominant"],
+        "share_sum": m["bad_share_sum"],
+    }
+    return [(name, str(observed[name]), "0", observed[name] == 0) for name in CHECK_ORDER]
+
+
 def validation_report(
     customers: DataFrame,
     raw: DataFrame,
@@ -119,78 +194,15 @@ def validation_report(
     mart: DataFrame,
     categories: list[str],
 ) -> DataFrame:
-    """One row per check (check, observed, expected, passed), every check always reported."""
-    per_customer = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    cust = per_customer.agg(
-        check_row(
-            "customer_key_unique",
-            F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)), F.lit(0)),
-            F.lit(0),
-        ).alias("customer_key_unique")
-    )
-    per_id = accepted.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_n"))
-    acc_keys = per_id.agg(
-        check_row("accepted_key_unique", F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)), F.lit(0)).alias("accepted_key_unique")
-    )
-    acc = accepted.agg(
-        F.count(F.lit(1)).alias("accepted_rows"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("accepted_amount"),
-        F.count_if(~F.coalesce(F.col("merchant_category").isin(categories), F.lit(False))).alias("outside"),
-    )
-    rej = rejects.agg(
-        F.count(F.lit(1)).alias("reject_rows"),
-        F.count_if(~F.coalesce(F.col("reason").isin(list(REJECT_REASONS)), F.lit(False))).alias("unknown_reasons"),
-    )
-    raw_keys = raw.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum("_n").alias("raw_rows"),
-        F.coalesce(F.sum(F.when(F.col("txn_id").isNotNull(), F.col("_n") - 1)), F.lit(0)).alias("dropped_copies"),
-    )
-    mart_totals = mart.agg(
-        F.coalesce(F.sum("txns"), F.lit(0)).alias("mart_txns"),
-        F.coalesce(F.sum("spend"), F.lit(0)).alias("mart_spend"),
-    )
-    groups = mart.groupBy(*CM).agg(
-        F.count_if(F.col("is_dominant") == 1).alias("_flags"),
-        F.sum("spend_share").alias("_sum"),
-        F.count_if(F.col("spend_share").isNull()).alias("_nulls"),
-    ).agg(
-        check_row("one_dominant", F.count_if(F.col("_flags") != 1), F.lit(0)).alias("one_dominant"),
-        check_row(
-            "share_sum",
-            F.count_if((F.col("_nulls") > 0) | F.col("_sum").isNull()
-                       | (F.abs(F.col("_sum") - F.lit(1)) > F.lit("0.0001").cast("decimal(10,6)"))),
-            F.lit(0),
-        ).alias("share_sum"),
-    )
-    a = acc.select(
-        "accepted_rows", "accepted_amount",
-        check_row("categories_canonical", F.col("outside"), F.lit(0)).alias("categories_canonical"),
-    )
-    combined = a.select(
-        "categories_canonical",
-        check_row(
-            "funnel_balances",
-            raw_keys.select("raw_rows").scalar() - raw_keys.select("dropped_copies").scalar()
-            - rej.select("reject_rows").scalar() - F.col("accepted_rows"),
-            F.lit(0),
-        ).alias("funnel_balances"),
-        check_row("reasons_known", rej.select("unknown_reasons").scalar(), F.lit(0)).alias("reasons_known"),
-        check_row("mart_txns_conserved", mart_totals.select("mart_txns").scalar() - F.col("accepted_rows"),
-                  F.lit(0)).alias("mart_txns_conserved"),
-        check_row("mart_spend_conserved", mart_totals.select("mart_spend").scalar() - F.col("accepted_amount"),
-                  F.lit(0)).alias("mart_spend_conserved"),
-    )
-    order = ["customer_key_unique", "accepted_key_unique", "funnel_balances", "reasons_known",
-             "categories_canonical", "mart_txns_conserved", "mart_spend_conserved", "one_dominant", "share_sum"]
-    stacked = (
-        stack_checks(cust, ["customer_key_unique"])
-        .unionByName(stack_checks(acc_keys, ["accepted_key_unique"]))
-        .unionByName(stack_checks(combined, ["funnel_balances", "reasons_known", "categories_canonical",
-                                             "mart_txns_conserved", "mart_spend_conserved"]))
-        .unionByName(stack_checks(groups, ["one_dominant", "share_sum"]))
-    )
-    position = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check"))
-    return stacked.orderBy(position).select("check", "observed", "expected", "passed")
+    """One row per check (check, observed, expected, passed), every check always reported.
+
+    Observed and expected are plain decimal text. The five layer aggregates
+    run as five jobs; the report is built from their single rows.
+    """
+    facts = layer_facts(customers, raw, accepted, rejects, mart, categories)
+    values = {name: df.first().asDict() for name, df in facts.items()}
+    spark = mart.sparkSession
+    return spark.createDataFrame(report_rows(values), "check string, observed string, expected string, passed boolean")
 
 
 def validate(report: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from walletshare.functions import row_hash
 from walletshare.schema import text_schema
 from walletshare.sources.store import read_table, write_table
+from walletshare.sources.tables import spread_small_scan
 
 
 class HeaderMismatch(ValueError):
@@ -57,9 +58,8 @@ def read_parquet_feed(spark: SparkSession, path: str, columns: Sequence[str], ex
     the declared text schema for the business columns.
     """
     verify_header(spark.read.parquet(path).columns, list(columns))
-    return spark.read.parquet(path).select(
-        *[F.col(c).cast("string").alias(c) for c in columns], *extra
-    )
+    scan = spread_small_scan(spark.read.parquet(path))
+    return scan.select(*[F.col(c).cast("string").alias(c) for c in columns], *extra)
 
 
 def with_provenance(df: DataFrame, columns: Sequence[str], source: F.Column) -> DataFrame:
