@@ -128,3 +128,12 @@ def test_conservation_laws(spark):
     want = acc.agg({"amount": "sum"}).first()[0]
     assert got["sum(txns)"] == 200 and got["sum(spend)"] == want
     assert validation.dominant_flag_violations(m).count() == 0
+
+
+def test_leader_pivot_matches_leaders(spark):
+    m = _leader_rows(spark, {"C1": [("2025-01", "Fuel"), ("2025-03", "Dining")], "C2": [("2025-02", "Travel")]})
+    wide = {r.customer_id: r.asDict() for r in questions.leader_pivot(m).collect()}
+    assert wide["C1"] == {"customer_id": "C1", "2025-01": "Fuel", "2025-02": None, "2025-03": "Dining"}
+    assert wide["C2"]["2025-02"] == "Travel" and wide["C2"]["2025-01"] is None
+    fixed = questions.leader_pivot(m, ["2025-03"]).columns
+    assert fixed == ["customer_id", "2025-03"]

@@ -117,3 +117,21 @@ def test_validation_report_reports_every_check(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     report = {r.check: r.passed for r in jobs.validation_report(spark, folder).collect()}
     assert len(report) == 9 and all(report.values())
+
+
+def test_formatted_csv_reads_null_tokens_and_quotes(spark, tmp_path):
+    from walletshare.sources.csv_export import read_formatted_csv
+
+    path = tmp_path / "f.csv"
+    # Made-up file in the export format.
+    path.write_text('a,b,c\n" x, y ",NULL,\n"",z,"q""r"\n', encoding="utf-8")
+    rows = [tuple(r) for r in read_formatted_csv(spark, str(path), ["a", "b", "c"]).collect()]
+    assert rows == [(" x, y ", None, None), (None, "z", 'q"r')]
+
+
+def test_customer_key_check_lists_both_sides(spark):
+    from walletshare.plans.validation import customer_key_check
+
+    df = holders(spark, ["CUST0000000001", "CUST0000000003", "cust0000000002"])
+    out = sorted(tuple(r) for r in customer_key_check(df).collect())
+    assert out == [("missing", "CUST0000000002"), ("unexpected", "cust0000000002")]

@@ -226,6 +226,11 @@ def disagreement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.disagreement_by_month(Layers(spark, tables_dir).mart)
 
 
+def leader_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer with the spend leader of every month as columns."""
+    return questions.leader_pivot(Layers(spark, tables_dir).mart)
+
+
 def nonpositive_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer-months netting to zero or below."""
     return questions.nonpositive_month_totals(Layers(spark, tables_dir).mart)

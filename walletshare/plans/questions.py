@@ -215,3 +215,16 @@ def nonpositive_month_totals(mart: DataFrame) -> DataFrame:
         F.max("customer_month_spend").alias("customer_month_spend"),
         F.count(F.lit(1)).cast("long").alias("cells"),
     )
+
+
+def leader_pivot(mart: DataFrame, periods: list[str] | None = None) -> DataFrame:
+    """One row per customer, one column per month, holding that month's spend leader.
+
+    ``periods`` names the month columns; by default they are the mart's
+    distinct months, listed first (a list bounded by the calendar, at most
+    twelve per year). A month in which the customer was inactive is null.
+    """
+    if periods is None:
+        periods = sorted(r["month"] for r in mart.select("month").distinct().collect())
+    leaders = spend_leaders(mart.filter(F.col("month").isin(periods)))
+    return leaders.groupBy("customer_id").pivot("month", periods).agg(F.max("dominant_category"))

@@ -83,6 +83,11 @@ def customer_month_spend_reconciliation(mart: DataFrame, accepted: DataFrame) ->
     return both.filter(bad).select(*CM, "mart_total", "accepted_total", "accepted_rows")
 
 
+def key_range(spark, fmt: str, start: int, end: int) -> DataFrame:
+    """Relation ``key`` of ``fmt`` applied to every integer in [start, end), built on the executors."""
+    return spark.range(start, end).select(F.format_string(fmt, F.col("id")).alias("key"))
+
+
 def customer_key_check(cardholders: DataFrame, start: int | None = None, end: int | None = None,
                        fmt: str = "CUST%010d") -> DataFrame:
     """Differences between cardholder ids and ``fmt`` applied to every integer in [start, end).
@@ -92,11 +97,8 @@ def customer_key_check(cardholders: DataFrame, start: int | None = None, end: in
     """
     spark = cardholders.sparkSession
     first = 1 if start is None else start
-    if end is None:
-        expected_ids = spark.range(first, first + cardholders.count())
-    else:
-        expected_ids = spark.range(first, end)
-    expected = expected_ids.select(F.format_string(fmt, F.col("id")).alias("customer_id")).distinct()
+    last = first + cardholders.count() if end is None else end
+    expected = key_range(spark, fmt, first, last).withColumnRenamed("key", "customer_id")
     actual = cardholders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return bag_diff(expected, actual).select("side", "customer_id")
 
