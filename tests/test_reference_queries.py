@@ -32,6 +32,17 @@ CASES = {
     "switchers_between_months": R.SWITCHERS_BETWEEN_MONTHS_SQL,
     "switchers_by_card_type": R.SWITCHERS_BY_CARD_TYPE_SQL,
     "nonpositive_month_totals": R.NONPOSITIVE_MONTH_TOTALS_SQL,
+    "distinct_value_counts": R.DISTINCT_VALUE_COUNTS_SQL,
+    "duplicate_surplus": R.DUPLICATE_SURPLUS_SQL,
+    "category_spelling_anomalies": R.CATEGORY_SPELLING_ANOMALIES_SQL,
+    "adjacent_leader_changes": R.ADJACENT_LEADER_CHANGES_SQL,
+    "cell_count_violations": R.CELL_COUNT_VIOLATIONS_SQL,
+    "share_sum_violations": R.SHARE_SUM_VIOLATIONS_SQL,
+    "dominant_flag_violations": R.DOMINANT_FLAG_VIOLATIONS_SQL,
+    "customer_month_spend_reconciliation": R.CUSTOMER_MONTH_SPEND_RECONCILIATION_SQL,
+    "category_domain_check": R.CATEGORY_DOMAIN_CHECK_SQL,
+    "landed_rows_per_file": R.LANDED_ROWS_PER_FILE_SQL,
+    "customer_key_check": R.CUSTOMER_KEY_CHECK_SQL,
 }
 
 

@@ -294,3 +294,116 @@ SELECT CASE WHEN td IS NOT NULL THEN substr(txn_date, 1, 7) END AS txn_month,
          AS late_rows
 FROM d GROUP BY ALL
 """
+
+DISTINCT_VALUE_COUNTS_SQL = """
+SELECT column_name, CAST(n AS BIGINT) AS distinct_values FROM (
+  SELECT 'txn_id' AS column_name, count(DISTINCT txn_id) + max(CASE WHEN txn_id IS NULL THEN 1 ELSE 0 END) AS n FROM card_txns
+  UNION ALL SELECT 'customer_id', count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'txn_date', count(DISTINCT txn_date) + max(CASE WHEN txn_date IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'merchant_id', count(DISTINCT merchant_id) + max(CASE WHEN merchant_id IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'merchant_category', count(DISTINCT merchant_category)
+                   + max(CASE WHEN merchant_category IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'amount', count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'source_file', count(DISTINCT source_file) + max(CASE WHEN source_file IS NULL THEN 1 ELSE 0 END) FROM card_txns
+  UNION ALL SELECT 'received_at', count(DISTINCT received_at) + max(CASE WHEN received_at IS NULL THEN 1 ELSE 0 END) FROM card_txns
+)
+"""
+
+DUPLICATE_SURPLUS_SQL = "WITH " + CLEANING_AND_MART_CTES + """
+SELECT 'card_txns' AS table_name, 'txn_id' AS key_column,
+       CAST(count(*) - count(DISTINCT txn_id) - max(CASE WHEN txn_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS surplus
+FROM card_txns
+UNION ALL
+SELECT 'cardholders', 'customer_id',
+       CAST(count(*) - count(DISTINCT customer_id) - max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+FROM cardholders
+UNION ALL
+SELECT 'clean_transactions', 'txn_id', CAST(coalesce(count(*) - count(DISTINCT txn_id), 0) AS BIGINT) FROM accepted
+"""
+
+CATEGORY_SPELLING_ANOMALIES_SQL = """
+WITH counts AS (SELECT merchant_category AS raw_value, count(*) AS rows FROM card_txns GROUP BY 1),
+norm AS (
+  SELECT raw_value, rows,
+         array_to_string(list_transform(string_split(lower(trim(raw_value)), ' '),
+                         lambda w: upper(w[1:1]) || w[2:]), ' ') AS normalised
+  FROM counts
+)
+SELECT raw_value, normalised,
+       coalesce(normalised IN (SELECT category FROM category_list), false) AS in_domain,
+       CAST(rows AS BIGINT) AS rows
+FROM norm
+WHERE raw_value IS NULL OR raw_value NOT IN (SELECT category FROM category_list)
+"""
+
+ADJACENT_LEADER_CHANGES_SQL = "WITH " + CLEANING_AND_MART_CTES + """,
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS idx FROM (SELECT DISTINCT month FROM mart)),
+steps AS (
+  SELECT l.customer_id, l.month, m.idx, l.dominant_category,
+         lag(m.idx) OVER (PARTITION BY l.customer_id ORDER BY m.idx) AS prev_idx,
+         lag(l.month) OVER (PARTITION BY l.customer_id ORDER BY m.idx) AS prev_month,
+         lag(l.dominant_category) OVER (PARTITION BY l.customer_id ORDER BY m.idx) AS prev_leader
+  FROM spend_leaders l JOIN months m USING (month)
+)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS unexpected_changes FROM steps
+WHERE prev_idx = idx - 1 AND prev_leader <> dominant_category
+  AND NOT (prev_month = '2025-03' AND month = '2025-04')
+GROUP BY customer_id
+"""
+
+CELL_COUNT_VIOLATIONS_SQL = "WITH " + CLEANING_AND_MART_CTES + """
+SELECT customer_id, month, CAST(count(*) AS BIGINT) AS cells FROM mart GROUP BY ALL HAVING count(*) <> 4
+"""
+
+SHARE_SUM_VIOLATIONS_SQL = "WITH " + CLEANING_AND_MART_CTES + """
+SELECT customer_id, month,
+       CAST(CASE WHEN count(*) = count(spend_share) THEN sum(spend_share) END AS DECIMAL(38,16)) AS share_sum
+FROM mart GROUP BY ALL
+HAVING count(*) <> count(spend_share) OR abs(sum(spend_share) - 1) > 0.0001
+"""
+
+DOMINANT_FLAG_VIOLATIONS_SQL = "WITH " + CLEANING_AND_MART_CTES + """
+SELECT customer_id, month, CAST(count(*) FILTER (WHERE is_dominant = 1) AS BIGINT) AS dominant_rows
+FROM mart GROUP BY ALL HAVING count(*) FILTER (WHERE is_dominant = 1) <> 1
+"""
+
+CUSTOMER_MONTH_SPEND_RECONCILIATION_SQL = "WITH " + CLEANING_AND_MART_CTES + """,
+m AS (SELECT customer_id, month,
+             CASE WHEN min(customer_month_spend) = max(customer_month_spend) THEN min(customer_month_spend) END AS t,
+             sum(txns) AS n FROM mart GROUP BY ALL),
+a AS (SELECT customer_id, substr(txn_date, 1, 7) AS month, sum(amount) AS t, count(*) AS n FROM accepted GROUP BY ALL)
+SELECT coalesce(m.customer_id, a.customer_id) AS customer_id, coalesce(m.month, a.month) AS month,
+       CAST(m.t AS DECIMAL(32,2)) AS mart_total, CAST(a.t AS DECIMAL(22,2)) AS accepted_total,
+       CAST(a.n AS BIGINT) AS accepted_rows
+FROM m FULL OUTER JOIN a ON m.customer_id = a.customer_id AND m.month = a.month
+WHERE m.t IS NULL OR m.t IS DISTINCT FROM a.t OR m.n IS DISTINCT FROM a.n
+"""
+
+CATEGORY_DOMAIN_CHECK_SQL = "WITH " + CLEANING_AND_MART_CTES + """
+SELECT CAST(count(DISTINCT merchant_category_raw) + max(CASE WHEN merchant_category_raw IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS distinct_raw,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT merchant_category FROM accepted)) AS BIGINT) AS distinct_normalised,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT merchant_category FROM accepted) d
+             WHERE merchant_category IS NULL OR merchant_category NOT IN (SELECT category FROM category_list)) AS BIGINT)
+         AS outside_domain,
+       (SELECT count(*) FROM (SELECT DISTINCT merchant_category FROM accepted) d
+        WHERE merchant_category IS NULL OR merchant_category NOT IN (SELECT category FROM category_list)) = 0 AS passed
+FROM accepted
+"""
+
+LANDED_ROWS_PER_FILE_SQL = """
+SELECT source_file, min(received_at) AS received_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT txn_id) AS BIGINT) AS distinct_txn_ids,
+       CAST(count(*) FILTER (WHERE txn_id IS NULL) AS BIGINT) AS null_txn_ids
+FROM card_txns GROUP BY source_file
+"""
+
+CUSTOMER_KEY_CHECK_SQL = """
+WITH expected AS (
+  SELECT printf('CUST%010d', i) AS customer_id
+  FROM range(1, 1 + (SELECT count(*) FROM cardholders)) t(i)
+)
+SELECT 'missing' AS side, customer_id FROM expected WHERE customer_id NOT IN (SELECT customer_id FROM cardholders)
+UNION ALL
+SELECT 'unexpected', customer_id FROM cardholders WHERE customer_id NOT IN (SELECT customer_id FROM expected)
+"""
