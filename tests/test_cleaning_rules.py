@@ -125,3 +125,23 @@ def test_unparseable_text_forms_are_not_zero(spark):
     df = spark.createDataFrame([("abc",), ("0",), ("-0.00",)], "a string")
     assert [r[0] for r in df.select(parse_amount("a")).collect()] == [None, decimal.Decimal("0.00"), decimal.Decimal("0.00")]
     assert df.select(F.count_if(parse_amount("a") == 0)).first()[0] == 2
+
+
+def test_late_arrivals_use_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from walletshare.plans.profiling import late_arrivals_by_month
+
+    # Made-up delivery: one row dated 2025-01-30 arriving 2025-02-01 00:30 UTC.
+    df = spark.createDataFrame(
+        [("T1", "C1", "2025-01-30", "M1", "Fuel", "1.00", "f.csv", dt.datetime(2025, 2, 1, 0, 30, tzinfo=dt.timezone.utc))],
+        "txn_id string, customer_id string, txn_date string, merchant_id string, merchant_category string, "
+        "amount string, source_file string, received_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = [tuple(r) for r in late_arrivals_by_month(df).collect()]
+            assert rows == [("2025-01", "2025-02", 1, 1)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

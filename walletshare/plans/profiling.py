@@ -157,11 +157,14 @@ def late_arrivals_by_month(raw: DataFrame, late_after_days: int = 1) -> DataFram
     """
     valid = is_iso_date("txn_date")
     txn_date = F.when(valid, F.col("txn_date").try_cast("date"))
-    arrival_date = F.to_date(F.col("received_at"))
+    # Shift the instant so that rendering it in the session's zone shows UTC wall time.
+    zone = raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    received_utc = F.to_utc_timestamp(F.col("received_at"), zone)
+    arrival_date = F.to_date(received_utc)
     late = F.coalesce(F.datediff(arrival_date, txn_date) > late_after_days, F.lit(False))
     return raw.select(
         F.when(valid, month_of("txn_date")).alias("txn_month"),
-        F.date_format("received_at", "yyyy-MM").alias("arrival_month"),
+        F.date_format(received_utc, "yyyy-MM").alias("arrival_month"),
         late.alias("_late"),
     ).groupBy("txn_month", "arrival_month").agg(
         F.count(F.lit(1)).alias("rows"),
