@@ -309,8 +309,7 @@ def _cleaned(spark: SparkSession, tables_dir: str, kind: str) -> tuple[pipeline.
     ws = _workspace(spark, kind)
     feeds = pipeline.feed_paths(tables_dir)
     categories = Layers(spark, tables_dir).categories
-    pipeline.land_customers(spark, feeds, ws)
-    pipeline.land_transactions(spark, feeds, ws)
+    pipeline.land_feeds(spark, feeds, ws)
     pipeline.clean_customers(spark, ws)
     pipeline.clean_transactions(spark, ws, categories)
     return ws, categories

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from walletshare.operators.quality import ChecksFailed
 from walletshare.plans import cleaning, mart as mart_plan, questions, validation
 from walletshare.schema import CUSTOMER_COLUMNS, MART_COLUMNS, TXN_COLUMNS
+from walletshare.session import run_concurrently
 from walletshare.sources import landing
 from walletshare.sources.csv_export import export_csv
 from walletshare.sources.loading import LoadRun, ServingStore, load_once, serving_table
@@ -126,6 +127,14 @@ def land_customers(spark: SparkSession, feeds: FeedPaths, ws: Workspace) -> Data
     return landing.land(df, CUSTOMER_COLUMNS, F.col("_src"), ws.raw_customers)
 
 
+def land_feeds(spark: SparkSession, feeds: FeedPaths, ws: Workspace) -> None:
+    """Land both feeds; the two landings are independent and run side by side."""
+    run_concurrently({
+        "customers": lambda: land_customers(spark, feeds, ws),
+        "transactions": lambda: land_transactions(spark, feeds, ws),
+    })
+
+
 # --- cleaning ---------------------------------------------------------------------
 
 def clean_customers(spark: SparkSession, ws: Workspace) -> DataFrame:
@@ -261,11 +270,11 @@ ANSWERS = {
 def answer_questions(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
     """Store the four questions' results computed over the stored mart."""
     stored_mart = read_table(spark, ws.mart)
-    out = {}
-    for name, fn in ANSWERS.items():
-        write_table(fn(stored_mart), ws.answer(name))
-        out[name] = read_table(spark, ws.answer(name))
-    return out
+    run_concurrently({
+        name: (lambda name=name, fn=fn: write_table(fn(stored_mart), ws.answer(name)))
+        for name, fn in ANSWERS.items()
+    })
+    return {name: read_table(spark, ws.answer(name)) for name in ANSWERS}
 
 
 @dataclass
@@ -285,8 +294,7 @@ def run_all(spark: SparkSession, feeds: FeedPaths, ws: Workspace, categories: li
     blocks only export and load; the questions are still answered, and the
     result says which checks blocked publishing.
     """
-    land_customers(spark, feeds, ws)
-    land_transactions(spark, feeds, ws)
+    land_feeds(spark, feeds, ws)
     clean_customers(spark, ws)
     clean_transactions(spark, ws, categories)
     build_mart(spark, ws)

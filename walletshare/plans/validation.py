@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from walletshare.functions import month_of
 from walletshare.operators.quality import require
+from walletshare.session import run_concurrently
 from walletshare.operators.setops import bag_diff
 from walletshare.schema import REJECT_REASONS
 
@@ -202,7 +203,7 @@ def validation_report(
     run as five jobs; the report is built from their single rows.
     """
     facts = layer_facts(customers, raw, accepted, rejects, mart, categories)
-    values = {name: df.first().asDict() for name, df in facts.items()}
+    values = run_concurrently({name: (lambda df=df: df.first().asDict()) for name, df in facts.items()})
     spark = mart.sparkSession
     return spark.createDataFrame(report_rows(values), "check string, observed string, expected string, passed boolean")
 

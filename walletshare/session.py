@@ -70,3 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/walletshare/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from a few driver threads; return their results by name.
+
+    Each action is its own Spark job. Submitting independent ones together
+    lets the scheduler overlap them, so small jobs do not wait in line while
+    cores sit idle. The first error is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
