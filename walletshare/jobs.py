@@ -13,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletshare.plans import cleaning, mart as mart_plan, profiling, questions, validation
-from walletshare.schema import TXN_COLUMNS
+from walletshare.operators.quality import ChecksFailed
+from walletshare.operators.setops import bag_diff
+from walletshare.plans import cleaning, mart as mart_plan, pipeline, profiling, questions, validation
+from walletshare.schema import MART_COLUMNS, TXN_COLUMNS
+from walletshare.session import ensure_checkpoint_dir, new_run_folder
+from walletshare.sources import loading, staged as staged_src
+from walletshare.sources.csv_export import as_text, export_csv, read_export
+from walletshare.sources.store import read_table
 from walletshare.sources.tables import Inputs, read_inputs
 
 
@@ -58,6 +64,15 @@ class Layers:
     def mart(self) -> DataFrame:
         return mart_plan.build_mart(self.accepted, cleaning.clean_customers(self.cardholders))
 
+    def stored_mart(self) -> DataFrame:
+        """The mart computed once and cut from its lineage in the shared checkpoint folder.
+
+        For questions that read the mart more than once (for example to count
+        its months), so the cleaning and mart plan is not run twice.
+        """
+        ensure_checkpoint_dir(self.raw.sparkSession)
+        return self.mart.checkpoint(eager=True)
+
 
 # --- raw feed profiles -------------------------------------------------------
 
@@ -183,7 +198,7 @@ def category_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persistent_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Question 4: customers whose spend and count leaders differ in every month."""
-    return questions.persistent_disagreement(Layers(spark, tables_dir).mart)
+    return questions.persistent_disagreement(Layers(spark, tables_dir).stored_mart())
 
 
 def count_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +223,7 @@ def switchers_between_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def adjacent_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leader changes between adjacent months other than March to April 2025."""
-    return questions.adjacent_leader_changes(Layers(spark, tables_dir).mart)
+    return questions.adjacent_leader_changes(Layers(spark, tables_dir).stored_mart())
 
 
 def dominant_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +233,7 @@ def dominant_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def switchers_by_card_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active customers and switchers per stored card type."""
-    return questions.switchers_by_card_type(Layers(spark, tables_dir).mart)
+    return questions.switchers_by_card_type(Layers(spark, tables_dir).stored_mart())
 
 
 def disagreement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +243,7 @@ def disagreement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leader_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per customer with the spend leader of every month as columns."""
-    return questions.leader_pivot(Layers(spark, tables_dir).mart)
+    return questions.leader_pivot(Layers(spark, tables_dir).stored_mart())
 
 
 def nonpositive_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,14 +289,6 @@ def attribute_distribution_check(spark: SparkSession, tables_dir: str) -> DataFr
 
 # --- stored jobs ---------------------------------------------------------------------
 
-from walletshare.operators.quality import ChecksFailed
-from walletshare.plans import pipeline
-from walletshare.session import new_run_folder
-from walletshare.sources import loading, staged as staged_src
-from walletshare.sources.csv_export import as_text, read_export
-from walletshare.sources.store import read_table
-
-
 def _workspace(spark: SparkSession, kind: str) -> pipeline.Workspace:
     return pipeline.Workspace(new_run_folder(spark, kind))
 
@@ -363,9 +370,6 @@ def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the stored mart as one headed CSV file; returns the file read back as text."""
-    from walletshare.schema import MART_COLUMNS
-    from walletshare.sources.csv_export import export_csv
-
     ws, _ = _with_mart(spark, tables_dir, "export-mart")
     mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
     folder = export_csv(mart, ws.exports, expected_rows=mart.count())
@@ -374,10 +378,6 @@ def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_roundtrip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows lost or altered by exporting the mart and reading it back (empty when exact)."""
-    from walletshare.operators.setops import bag_diff
-    from walletshare.schema import MART_COLUMNS
-    from walletshare.sources.csv_export import export_csv
-
     ws, _ = _with_mart(spark, tables_dir, "export-roundtrip")
     mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
     folder = export_csv(mart, ws.exports)
@@ -404,13 +404,8 @@ def landed_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file of the landed raw layer: arrival, rows and distinct ids."""
     ws = _workspace(spark, "landed-per-file")
     landed = pipeline.land_transactions(spark, pipeline.feed_paths(tables_dir), ws)
-    arrivals = Layers(spark, tables_dir).raw.groupBy(F.col("source_file").alias("_source_file")).agg(
-        F.min("received_at").alias("received_at")
-    )
-    per_file = profiling.landed_rows_per_file(landed.withColumn("received_at", F.lit(None).cast("timestamp")))
-    return per_file.drop("received_at").join(
-        arrivals.withColumnRenamed("_source_file", "source_file"), "source_file", "left"
-    ).select("source_file", "received_at", "rows", "distinct_txn_ids", "null_txn_ids")
+    arrivals = Layers(spark, tables_dir).raw.select("source_file", "received_at")
+    return profiling.landed_rows_per_file(landed, arrivals)
 
 
 # --- staged exports and the serving load ---------------------------------------------------

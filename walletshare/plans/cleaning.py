@@ -68,7 +68,7 @@ def parse_amount_value() -> Column:
     return parse_amount("amount", AMOUNT_TYPE)
 
 
-def judge_survivors(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame | None = None,
+def assign_verdicts(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame | None = None,
                     max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash``; ``copies`` is kept if present).
 
@@ -106,9 +106,9 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame,
         F.lit("missing_key").alias("reason"),
     )
     survivors = deduplicate(raw)
-    judged = judge_survivors(survivors, cardholders, hot=hot_keys(raw, "customer_id"),
+    verdicts = assign_verdicts(survivors, cardholders, hot=hot_keys(raw, "customer_id"),
                              max_broadcast_rows=max_broadcast_rows)
-    return judged.unionByName(missing)
+    return verdicts.unionByName(missing)
 
 
 def accepted_transactions(classified: DataFrame, categories: list[str]) -> DataFrame:

@@ -172,22 +172,23 @@ def late_arrivals_by_month(raw: DataFrame, late_after_days: int = 1) -> DataFram
     )
 
 
-def landed_rows_per_file(landed: DataFrame, received: DataFrame | None = None) -> DataFrame:
+def landed_rows_per_file(landed: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per delivered file: arrival time, rows, distinct non-null txn_ids and null txn_ids.
 
-    ``landed`` is the raw layer; its ``_source_file`` names the file and
-    ``received_at`` (when present) the arrival time. Distinct ids are counted
-    by de-duplicating (file, txn_id) pairs first, a partial aggregate.
+    ``landed`` is the raw layer (its ``_source_file`` names the file);
+    ``arrivals`` maps ``source_file`` to ``received_at``. Distinct ids are
+    counted by first reducing to (file, txn_id) pairs, a partial aggregate.
     """
-    per_pair = landed.groupBy("_source_file", "txn_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_received_at")
-    )
-    return per_pair.groupBy(F.col("_source_file").alias("source_file")).agg(
-        F.min("_received_at").alias("received_at"),
+    per_pair = landed.groupBy("_source_file", "txn_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = per_pair.groupBy(F.col("_source_file").alias("source_file")).agg(
         F.sum("_n").cast("long").alias("rows"),
         F.count("txn_id").cast("long").alias("distinct_txn_ids"),
         F.coalesce(F.sum(F.when(F.col("txn_id").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_txn_ids"),
     )
+    arrived = arrivals.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    return per_file.join(arrived, "source_file", "left").select(
+        "source_file", "received_at", "rows", "distinct_txn_ids", "null_txn_ids"
+    )
 
 
 def refund_summary(accepted: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared checkpoint root."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/walletshare/{kind}-{uuid.uuid4().hex[:12]}"
