@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletshare import schema as S
 
@@ -34,14 +35,17 @@ def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataF
 
     A feed delivered as a few large files with one row group each is read
     by one task per row group, which would leave hashing, parsing and
-    partial aggregation on one core. Such a scan is redistributed round-robin
-    (no key, so no hot key can concentrate). A scan that already has enough
-    partitions, the normal case for a large table, is returned unchanged.
+    partial aggregation on one core. Such a scan is redistributed by a hash
+    of a per-row id: ids are unique, so no key or group of copies can
+    concentrate, and they are fixed by the scan's split layout, so a retried
+    task sends every row where it went before (no sort needed, unlike
+    round-robin). A scan that already has enough partitions, the normal case
+    for a large table, is returned unchanged.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
