@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletshare.functions import month_of
+from walletshare.operators.ranking import flag_first
 from walletshare.schema import MART_COLUMNS
 
 
@@ -43,13 +44,12 @@ def share_and_dominant(cells: DataFrame) -> DataFrame:
     ties to the alphabetically first category.
     """
     month = Window.partitionBy("customer_id", "month")
-    ranked = month.orderBy(F.col("spend").desc(), F.col("merchant_category").asc())
-    total = F.sum("spend").over(month)
-    return (
-        cells.withColumn("customer_month_spend", total)
+    with_share = (
+        cells.withColumn("customer_month_spend", F.sum("spend").over(month))
         .withColumn("spend_share", F.try_divide(F.col("spend"), F.col("customer_month_spend")))
-        .withColumn("is_dominant", (F.row_number().over(ranked) == 1).cast("int"))
     )
+    order = [F.col("spend").desc(), F.col("merchant_category").asc()]
+    return flag_first(with_share, ["customer_id", "month"], order, "is_dominant")
 
 
 def build_mart(accepted: DataFrame, customers: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletshare.operators.quality import ChecksFailed
 from walletshare.plans import cleaning, mart as mart_plan, questions, validation
 from walletshare.schema import CUSTOMER_COLUMNS, MART_COLUMNS, TXN_COLUMNS
 from walletshare.session import run_concurrently
@@ -318,8 +317,3 @@ def layer_row_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 def serving_rows(spark: SparkSession, ws: Workspace) -> DataFrame:
     return serving_table(spark, ws.serving)
-
-
-def require_checks(failed: list[str]) -> None:
-    if failed:
-        raise ChecksFailed(failed)

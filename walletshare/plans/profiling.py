@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from walletshare.functions import is_iso_date, month_of, parse_amount, row_hash, title_case
 from walletshare.operators.aggregates import distinct_counts, duplicate_surplus, value_counts
-from walletshare.schema import AMOUNT_TYPE, REJECT_REASONS, TXN_COLUMNS
+from walletshare.schema import AMOUNT_TYPE, TXN_COLUMNS
 
 
 def row_fingerprints(raw: DataFrame) -> DataFrame:
@@ -228,7 +228,3 @@ def approx_distinct_customers(accepted: DataFrame, rsd: float = 0.01) -> DataFra
     return accepted.groupBy(month_of("txn_date").alias("month"), "merchant_category").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
-
-
-def known_reasons() -> tuple[str, ...]:
-    return REJECT_REASONS
