@@ -55,3 +55,25 @@ def test_matches_reference(spark, tables_dir, name):
                                   "persistent_disagreement", "orphan_id_counts", "deduplicated_transactions"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, CASES[name])
+
+
+def test_approx_customers_within_five_percent(spark, tables_dir):
+    exact = {(r.month, r.merchant_category): r.customers
+             for r in jobs.category_month_summary(spark, tables_dir).collect()}
+    approx = {(r.month, r.merchant_category): r.approx_customers
+              for r in jobs.approx_distinct_customers(spark, tables_dir).collect()}
+    assert set(exact) == set(approx)
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= 0.05 * n, key
+
+
+def test_attribute_distribution_marks_unlisted_and_null_values(spark):
+    from tests.builders import holders
+    from walletshare.plans.profiling import attribute_distribution_check
+
+    df = holders(spark, ["C1", "C2"], card_type="Gold").unionByName(
+        spark.createDataFrame([("C3", "X", None, "18-25"), ("C4", "X", "gold ", "18-25")],
+                              "customer_id string, city string, card_type string, age_band string"))
+    expected = [("card_type", "Gold", 2), ("card_type", None, 1), ("card_type", "Platinum", 0)]
+    out = {(r.value): (r.observed, r.expected, r.passed) for r in attribute_distribution_check(df, expected).collect()}
+    assert out == {"Gold": (2, 2, True), None: (1, 1, True), "Platinum": (0, 0, True), "gold ": (1, None, False)}
