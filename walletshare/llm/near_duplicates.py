@@ -9,8 +9,9 @@ confirmed by the exact Jaccard similarity of the whole sets.
 
 Large groups stay cheap. Documents with equal sets count as one. In a bucket
 each member is first compared with one hub, the member that shares most
-buckets with others. Only members that are still in different groups are then
-compared with each other, so a group of n copies costs about n comparisons.
+buckets with others. Members still in different groups after that are compared
+with each other if the bucket is small, and where they share rare shingles if
+it is large, so a group of n copies costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ BANDS = 64
 #: Coordinates in a band. Documents of similarity 0.8 miss each other in all bands once in 100,000 times.
 BAND_SIZE = 8
 RING = 1 << 20
+#: Members of a bucket up to this size are compared with each other; in larger ones rare shingles choose the pairs.
+SMALL_BUCKET = 16
 
 
 _made: list[tuple[np.ndarray, np.ndarray]] = []
@@ -163,6 +166,36 @@ def _ordered(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("x"), F.least(a, b).alias("y")]
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = [np.frombuffer(v.as_py(), dtype=np.int64) for v in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("group"), pa.array(lists, pa.list_(pa.int64()))],
+                                         ["node", "group", "shingles"])
+
+
+def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` in different groups that may be similar, without comparing all with all.
+
+    If two sets are similar, they share one of the rarest shingles of each: so
+    many that the rest alone is too small a part. Copies that differ in their
+    own edits have those as rarest shingles, and so don't meet.
+    """
+    shingles = (sets.join(nodes, "node").mapInArrow(_unpack, "node long, group long, shingles array<long>")
+                .select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    shingles = stored(shingles, "shingles")
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
+    enough = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    rare = (shingles.join(spread, "shingle").groupBy("node", "group", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("by_docs"))
+            .select("node", "group", "n", F.explode(F.slice("by_docs", F.lit(1), enough)).alias("r"))
+            .filter("r.docs > 1").select("node", "group", "n", "r.shingle"))
+    rare = stored(rare, "rare")
+    other = rare.withColumnsRenamed({"node": "other", "group": "other_group", "n": "other_n"})
+    near_size = F.col("n").between(F.col("other_n") * percent / 100, F.col("other_n") * 100 / percent)
+    return (rare.join(other, "shingle").filter((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & near_size)
+            .select(F.col("node").alias("x"), F.col("other").alias("y")).distinct())
+
+
 def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Component of every node that some bucket brings together with a similar one.
 
@@ -173,20 +206,18 @@ def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int)
     degree = members.groupBy("node").agg(F.sum("n").alias("degree"))
     sets = stored(texts.join(degree, "node").select("node", "text").mapInArrow(_sets(size), "node long, shingles binary"), "shingles")
 
-    ranked = members.join(degree, "node")
-    hubs = ranked.groupBy("band").agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
-    to_hub = members.join(hubs, "band").filter("node != hub").select(*_ordered("node", "hub")).distinct()
+    hubs = members.join(degree, "node").groupBy("band").agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
+    to_hub = stored(members.join(hubs, "band").filter("node != hub").select(*_ordered("node", "hub")).distinct(), "pairs")
     links = stored(_confirmed(to_hub, sets, percent), "confirmed")
 
     groups = members.join(connected(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    divided = (groups.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"))
-               .filter("low != high").select("band", "main"))
-    divided = stored(groups.join(divided, "band"), "divided")
-    outside = divided.filter("group != main").select("band", "node", "group", "n_shingles")
-    rest = divided.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("n_shingles").alias("other_n"))
-    near_size = F.col("n_shingles").between(F.col("other_n") * percent / 100, F.col("other_n") * 100 / percent)
-    more = (outside.join(rest, "band").filter(near_size & (F.col("group") != F.col("other_group")))
-            .select(*_ordered("node", "other")).distinct().join(to_hub, ["x", "y"], "left_anti"))
+    divided = groups.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    divided = stored(groups.join(divided.select("band"), "band"), "divided")
+    small = divided.filter(F.col("n") <= SMALL_BUCKET)
+    other = small.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
+    listed = small.join(other, "band").filter("node > other and group != other_group").select(*_ordered("node", "other")).distinct()
+    large = divided.filter(F.col("n") > SMALL_BUCKET).select("node", "group").distinct()
+    more = listed.unionByName(_pairs_by_rare_shingles(large, sets, percent)).distinct().join(to_hub, ["x", "y"], "left_anti")
     return connected(links.unionByName(_confirmed(more, sets, percent)))
 
 
