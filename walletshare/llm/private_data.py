@@ -146,6 +146,7 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, fingerprint and list of the personal data in every document; counts are of the fixed formats."""
     found = find_private_data(read_table(spark, tables_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("spans"), 256).alias("base_sha256"),
                         listed(F.concat("spans", "learned")).alias("spans"), F.size("learned").cast("long").alias(f"n_{LEARNED}"))
