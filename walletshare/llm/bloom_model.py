@@ -103,10 +103,10 @@ def train(docs: DataFrame) -> tuple[DataFrame, dict]:
     texts = docs.select("text")
     counts = stored(texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.filter(F.col("n") * VOCABULARY >= total).toPandas()
-    vocabulary = frequent["token"].to_numpy(np.int64).view(np.uint64)
+    frequent = counts.filter(F.col("n") * VOCABULARY >= total).toArrow()
+    vocabulary = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(vocabulary)
-    vocabulary, count = vocabulary[order], frequent["n"].to_numpy(np.int64)[order]
+    vocabulary, count = vocabulary[order], frequent["n"].to_numpy()[order]
     end = int(np.searchsorted(vocabulary, END))
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -123,11 +123,11 @@ def train(docs: DataFrame) -> tuple[DataFrame, dict]:
     if pairs is not None:
         levels = pairs.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
         table = np.zeros(max(1, levels * BITS_PER_LEVEL // 64), dtype=np.uint64)
-        filled = (pairs.mapInArrow(_entries(len(table)), "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))).toPandas()
-        table[filled["word"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+        filled = (pairs.mapInArrow(_entries(len(table)), "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))).toArrow()
+        table[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
         kept = F.lit(float(least)) * F.pow(F.lit(2.0), (F.col("level") - 1) / 2 + 0.25) - DISCOUNT
-        used = pairs.groupBy(F.shiftright("pair", 32).alias("first")).agg(F.sum(kept).alias("kept")).toPandas()
-        first = used["first"].to_numpy(np.int64)
+        used = pairs.groupBy(F.shiftright("pair", 32).alias("first")).agg(F.sum(kept).alias("kept")).toArrow()
+        first = used["first"].to_numpy()
         left[first] = np.clip(1 - used["kept"].to_numpy() / count[first], 0.02, 1)
     return counts, {"total": total, "distinct": distinct, "least": least, "end": end, "vocabulary": vocabulary,
                     "count": count, "left": left, "table": table}

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ class CodeModel:
 def codewords(n: int) -> np.ndarray:
     """Codewords of ``n`` languages: all ways to split a few, random even splits of many."""
     if n <= ALL_SPLITS:
-        splits = np.arange(1, max(2, 1 << (n - 1)))
+        splits = np.arange(1, max(2, 1 << max(0, n - 1)))
         return np.where((splits[None, :] >> np.arange(n)[:, None]) & 1, 1, -1)
     bits = int(10 * np.ceil(np.log2(n)))
     half = np.where(np.arange(n) % 2, 1, -1)
@@ -92,10 +93,12 @@ def train(docs: DataFrame) -> CodeModel:
     whatever the number of documents.
     """
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
-    rows = known.mapInArrow(_count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
+    rows = known.mapInArrow(_count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
     counts = np.zeros((len(languages), SLOTS))
-    counts[rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), rows["slot"].to_numpy(int)] = rows["n"]
+    for i, lang in enumerate(languages):
+        own = rows.filter(pc.equal(rows["lang"], lang))
+        counts[i, own["slot"].to_numpy()] = own["n"].to_numpy()
     codes = codewords(len(languages))
     if len(languages) < 2:
         return CodeModel(languages, codes, np.zeros((SLOTS, codes.shape[1]), np.float32), np.ones(codes.shape[1]))
