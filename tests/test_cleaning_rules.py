@@ -38,7 +38,7 @@ def test_null_keys_each_rejected_and_bad_dates(spark):
     rows = [(None, "C1", "2025-01-05", "M1", "Fuel", "1.00"), (None, "C1", "2025-01-05", "M1", "Fuel", "1.00"),
             ("T1", "C1", "2025-13-40", "M1", "Fuel", "1.00"), ("T2", "C1", "2025-02-30", "M1", "Fuel", "1.00"),
             ("T3", "C1", "2025/03/07", "M1", "Fuel", "1.00"), ("T4", "C1", "2025-3-7", "M1", "Fuel", "1.00"),
-            ("T5", "C1", "", "M1", "Fuel", "1.00"), ("T6", "C1", "2024-02-29", "M1", "Fuel", "1.00")]
+            ("T5", "C1", "2025-01-05\n", "M1", "Fuel", "1.00"), ("T6", "C1", "2024-02-29", "M1", "Fuel", "1.00")]
     out = _classify(spark, rows)
     reasons = sorted((r.txn_id or "", r.reason or "ok") for r in out.collect())
     assert reasons == [("", "missing_key"), ("", "missing_key"), ("T1", "unparseable_date"),
@@ -53,11 +53,20 @@ def test_customer_match_is_exact(spark):
     assert out == {"T1": "unknown_customer", "T2": "unknown_customer", "T3": "unknown_customer", "T4": None}
 
 
-def test_skew_split_path_gives_same_verdicts(spark):
+def test_heavy_customer_and_missing_ids_without_broadcast(spark):
     rows = [(f"T{i}", "C1" if i % 3 else f"C{i % 7}", "2025-01-05", "M1", "Fuel", "1.00") for i in range(300)]
-    small = sorted(map(tuple, _classify(spark, rows, ids=[f"C{i}" for i in range(5)]).collect()))
-    split = sorted(map(tuple, _classify(spark, rows, ids=[f"C{i}" for i in range(5)], max_broadcast_rows=0).collect()))
-    assert small == split
+    rows += [(f"N{i}", None, "2025-01-05", "M1", "Fuel", "1.00") for i in range(100)]
+    ids = [f"C{i}" for i in range(5)]
+    small = sorted(tuple(map(str, r)) for r in _classify(spark, rows, ids=ids).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _classify(spark, rows, ids=ids)
+        assert sorted(tuple(map(str, r)) for r in shuffled.collect()) == small
+        plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Window [") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_null_and_empty_hash_alike(spark):
@@ -69,7 +78,7 @@ def test_null_and_empty_hash_alike(spark):
 @pytest.mark.parametrize("text,expected", [
     (" 12.5 ", "12.50"), ("1e3", "1000.00"), ("1.25e2", "125.00"), ("12.345", "12.35"), ("-45.10", "-45.10"),
     ("NA", None), ("", None), ("1,200", None), ("$5", None), ("99999999999", None), ("12,5", None),
-    ("\t12", None), ("9999999999.995", None), ("9999999999.994", "9999999999.99"),
+    ("\t12", None), ("12.5\n", None), ("12.5\r", None), ("9999999999.995", None), ("9999999999.994", "9999999999.99"),
 ])
 def test_amount_parsing(spark, text, expected):
     got = spark.createDataFrame([(text,)], "a string").select(parse_amount("a").alias("v")).first().v

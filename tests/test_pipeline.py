@@ -135,3 +135,23 @@ def test_customer_key_check_lists_both_sides(spark):
     df = holders(spark, ["CUST0000000001", "CUST0000000003", "cust0000000002"])
     out = sorted(tuple(r) for r in customer_key_check(df).collect())
     assert out == [("missing", "CUST0000000002"), ("unexpected", "cust0000000002")]
+
+
+def test_mart_that_breaks_the_contract_is_not_exported(spark, tmp_path):
+    folder = _tables(spark, str(tmp_path / "t"), ROWS, ["C1", "C2"])
+    ws = pipeline.Workspace(str(tmp_path / "ws"))
+    cats = ["Groceries", "Fuel", "Dining", "Travel", "Electronics", "Apparel", "Utilities", "Health"]
+    pipeline.run_all(spark, pipeline.feed_paths(folder), ws, cats)
+    broken = pipeline.read_table(spark, ws.mart).withColumn("city", F.lit(None).cast("string"))
+    other = pipeline.Workspace(str(tmp_path / "other"))
+    pipeline.write_table(broken, other.mart)
+    result = pipeline.publish(spark, other, [])
+    assert not result.published and result.failed_checks == ["city: null"]
+    assert not os.path.exists(other.exports)
+
+
+def test_csv_feed_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    text = 'txn_id,merchant_id,amount\r\n"T1","say ""hi"", all","NA"\r\nT2," edge ",1.00\r\nT3,"two\nlines",2.00\r\n'
+    (tmp_path / "feed.csv").write_bytes(text.encode())
+    rows = landing.read_csv_feed(spark, str(tmp_path / "feed.csv"), ["txn_id", "merchant_id", "amount"]).collect()
+    assert [tuple(r) for r in rows] == [("T1", 'say "hi", all', "NA"), ("T2", " edge ", "1.00"), ("T3", "two\nlines", "2.00")]

@@ -61,7 +61,6 @@ def test_plans_stay_in_the_jvm_without_pair_joins(spark):
         "q3": questions.category_switchers(layers.mart),
         "q4": questions.persistent_disagreement(layers.mart),
         "adjacent": questions.adjacent_leader_changes(layers.mart),
-        "split": cleaning.classify_transactions(layers.raw, layers.cardholders, max_broadcast_rows=0),
     }
     for name, df in frames.items():
         plan = df._jdf.queryExecution().executedPlan().toString()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 #: Decimal text accepted as an amount: optional surrounding spaces, optional
 #: sign, digits with an optional point and fraction, optional exponent.
 #: Thousands marks, decimal commas, currency symbols, tabs and words fail.
-AMOUNT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+AMOUNT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 
 #: A calendar date written exactly as YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,2 +1,2 @@
-"""Reusable relational operators: survivor selection, skew-aware joins,
+"""Reusable relational operators: survivor selection,
 top-1 per group, profiling aggregates, bag differences and check reports."""

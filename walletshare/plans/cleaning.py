@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from walletshare.functions import is_iso_date, parse_amount, row_hash, title_case
 from walletshare.operators.dedup import keep_smallest
-from walletshare.operators.joins import BROADCAST_ROW_LIMIT, hot_keys, lookup_join
 from walletshare.schema import AMOUNT_TYPE, CUSTOMER_COLUMNS, TXN_COLUMNS
 
 #: Survivor order among copies of one txn_id, compared as raw text.
@@ -47,12 +46,10 @@ def deduplicate(raw: DataFrame, count_col: str | None = None) -> DataFrame:
     return keep_smallest(keyed, "txn_id", SURVIVOR_ORDER, count_col=count_col)
 
 
-def canonical_categories(category_list: DataFrame, limit: int = 10_000) -> list[str]:
-    """The canonical category names, collected with a checked size bound."""
-    rows = category_list.select("category").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"category list has more than {limit} entries")
-    return sorted(r["category"] for r in rows if r["category"] is not None)
+def canonical_categories(category_list: DataFrame) -> list[str]:
+    """The canonical category names. The list is a fixed business vocabulary, not data that grows."""
+    rows = category_list.select("category").dropna().distinct().collect()
+    return sorted(r["category"] for r in rows)
 
 
 def known_customer_keys(cardholders: DataFrame) -> DataFrame:
@@ -68,16 +65,16 @@ def parse_amount_value() -> Column:
     return parse_amount("amount", AMOUNT_TYPE)
 
 
-def assign_verdicts(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame | None = None,
-                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def assign_verdicts(survivors: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash``; ``copies`` is kept if present).
 
-    A small master is broadcast whole. A large one is joined with heavy
-    customers split off (``hot``, when given, names them; it may come from a
-    cheaper relation with the same skew, such as the raw customer column).
+    One left join to the distinct customer ids, which Spark broadcasts if they
+    are small and otherwise splits where a customer is heavy. Rows without a
+    customer id match nobody; a key of their own spreads them over all tasks.
     """
-    checked = lookup_join(survivors, known_customer_keys(cardholders), "customer_id", "left",
-                          max_broadcast_rows=max_broadcast_rows, hot=hot)
+    key = F.coalesce("customer_id", F.concat(F.lit("no id "), F.col("row_hash")))
+    known = known_customer_keys(cardholders).withColumnRenamed("customer_id", "_key")
+    checked = survivors.withColumn("_key", key).join(known, "_key", "left")
     amount_value = parse_amount_value()
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
@@ -92,8 +89,7 @@ def assign_verdicts(survivors: DataFrame, cardholders: DataFrame, hot: DataFrame
     )
 
 
-def classify_transactions(raw: DataFrame, cardholders: DataFrame,
-                          max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def classify_transactions(raw: DataFrame, cardholders: DataFrame) -> DataFrame:
     """One row per survivor and per null-key raw row, with its verdict.
 
     Columns: the six raw fields, ``row_hash``, ``amount_value`` (parsed
@@ -105,9 +101,7 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame,
         parse_amount_value().alias("amount_value"),
         F.lit("missing_key").alias("reason"),
     )
-    survivors = deduplicate(raw)
-    verdicts = assign_verdicts(survivors, cardholders, hot=hot_keys(raw, "customer_id"),
-                             max_broadcast_rows=max_broadcast_rows)
+    verdicts = assign_verdicts(deduplicate(raw), cardholders)
     return verdicts.unionByName(missing)
 
 

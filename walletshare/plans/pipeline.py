@@ -22,6 +22,7 @@ from walletshare.session import run_concurrently
 from walletshare.sources import landing
 from walletshare.sources.csv_export import export_csv
 from walletshare.sources.loading import LoadRun, ServingStore, load_once, serving_table
+from walletshare.sources.staged import field_problem
 from walletshare.sources.store import read_table, write_table
 
 
@@ -238,11 +239,21 @@ def staged_lines_of_export(spark: SparkSession, folder: str, file_name: str = "m
     )
 
 
+def contract_problems(mart: DataFrame) -> list[str]:
+    """What keeps the serving table from taking this mart, as 'column: problem', found in one pass."""
+    found = mart.select(*[F.collect_set(field_problem(c, F.col(c).cast("string"))).alias(c) for c in MART_COLUMNS]).first()
+    return [f"{c}: {problem}" for c in MART_COLUMNS for problem in sorted(found[c])]
+
+
 def publish(spark: SparkSession, ws: Workspace, failed_checks: list[str]) -> PublishResult:
-    """Export the stored mart and load it once into the serving table, unless a check failed."""
-    if failed_checks:
-        return PublishResult(published=False, failed_checks=list(failed_checks))
+    """Export the stored mart and load it once into the serving table, or do neither and say why.
+
+    Nothing is exported if a check failed or the serving table would refuse a row.
+    """
     mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
+    reasons = list(failed_checks) or contract_problems(mart)
+    if reasons:
+        return PublishResult(published=False, failed_checks=reasons)
     folder = export_csv(mart, ws.exports, expected_rows=mart.count())
     staged = staged_lines_of_export(spark, folder)
     run = load_once(spark, staged, ws.serving)

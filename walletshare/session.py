@@ -8,8 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every walletshare job expects. AQE re-plans joins and coalesces
-#: small shuffle partitions at run time; skew-join splitting is a second line
-#: of defence behind the explicit hot-key split in ``operators.joins``.
+#: small shuffle partitions at run time, and splits the tasks of heavy join keys.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -38,11 +38,14 @@ def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     """Read headed CSV files as text with a declared schema.
 
     The header is checked against the schema (``enforceSchema=false``), so
-    swapped or renamed columns fail instead of binding by position.
+    swapped or renamed columns fail instead of binding by position. Quoted
+    fields may hold commas, line breaks and doubled quotes.
     """
     return (
         spark.read.schema(text_schema(columns))
         .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

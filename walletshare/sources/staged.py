@@ -18,9 +18,7 @@ COPY_KEY = ("file_name", "staged_at")
 LINE_KEY = ("file_name", "staged_at", "line_no")
 
 #: Numeric text accepted by the serving contract: optional sign, digits, optional point.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-_FIELDS_DDL = ", ".join(f"{c} string" for c in MART_COLUMNS)
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_staged_exports(staged: DataFrame, columns=MART_COLUMNS) -> DataFrame:
