@@ -146,6 +146,6 @@ def identify(docs: DataFrame, model: CodeModel) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held_out = hash_remainder(F.col("doc_id"), 4) == 2
+    held_out = F.coalesce(hash_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
     answers = identify(docs, train(docs.filter(~held_out)))
     return answers.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -10,7 +10,10 @@ confidence mark every value that shows them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +84,11 @@ def _shape(value: str) -> str:
 
 def _values(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple]:
     """Values that could be identifiers: letters with digits, outside the spans already found."""
+    begins = sorted(a for _, a, _ in taken)
+    reach = [0, *accumulate((b for _, _, b in sorted(taken, key=itemgetter(1))), max)]  # how far the first k spans reach
     for m in _VALUE.finditer(text):
         value, (start, end) = m[2], m.span(2)
-        if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)) or any(a < end and start < b for _, a, b in taken):
+        if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)) or reach[bisect_left(begins, end)] > start:
             continue
         key, before = (m[1] or "").lower(), _WORD_BEFORE.search(text, max(0, m.start() - 40), m.start())
         patterns = [f"shape {_shape(value)}", f"start {value[:4]} {len(value)}"]
