@@ -63,6 +63,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_large_shards_come_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_WORDS", 100)
+    docs = make(spark, [(i, "one two three", f"s{i % 2}") for i in range(400)]).selectExpr("*", "7 as shard")
+    whole = mixing.assign_shards(docs, shards=2).selectExpr("doc_id", "explode(shards) as shard").collect()
+    mixed = mixing.mix(docs, shards=2).collect()
+    assert {r.part for r in mixed} == set(range(6))
+    assert sorted((r.doc_id, r.shard) for r in mixed) == sorted(map(tuple, whole))
+
+
 def test_base_score_equals_exact_counts(spark):
     texts = ["The cat sat on the mat", "the cat ran", None, "", "unseen words only"]
     train = make(spark, list(enumerate(texts[:4])))

@@ -12,6 +12,7 @@ the size of the documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,10 +28,14 @@ SHARDS = 64
 BLOCKS = 4096
 #: Parts into which the block at the edge of the last round is cut.
 CUTS = 1024
+#: Words of a shard that one task shuffles and writes; larger shards come in several parts.
+PART_WORDS = 20_000_000
 SEED = 17
 #: Documents are placed on a line of this many points.
 POINTS = 1 << 40
 
+#: Columns that the assignment adds.
+NAMES = ("size", "source_size", "target", "shards")
 PLAN_SCHEMA = "_source string, _block long, _shards array<int>, _last_shard int, _last_below long"
 
 
@@ -162,29 +167,43 @@ def _cut_edges(placed: DataFrame, sources: list[_Source], edges: dict) -> dict[s
     return below
 
 
-def assign_shards(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``size``, its source's ``source_size`` and ``target``, and ``shards``: one entry for each time it is taken.
-
-    A null or blank text has size 0. Null sources form one source, and equal
-    rows are taken alike. Columns of these names are replaced.
-    """
-    names = ("size", "source_size", "target", "shards")
-    sized = docs.drop(*names).withColumns({"size": F.size(words(F.col("text"))).cast("long"), "_point": _point(seed)})
+def _assigned(docs: DataFrame, weights: Sequence[float], shards: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with the columns ``NAMES``, and the table of sources."""
+    sized = docs.drop(*NAMES).withColumns({"size": F.size(words(F.col("text"))).cast("long"), "_point": _point(seed)})
     sources, plan = plan_mix(stored(sized.select("source", "size", "_point"), "mix-sizes"), weights, shards, seed)
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block"))
     dealt = (_with_block(sized, sources).withColumnRenamed("_block", "_at")
              .join(F.broadcast(plan), same, "left"))
     last = F.when(F.col("_point") < F.col("_last_below"), F.array("_last_shard")).otherwise(F.array().cast("array<int>"))
     taken = F.concat(F.coalesce("_shards", F.array().cast("array<int>")), last)
-    return dealt.withColumn("shards", taken).select(*[c for c in docs.columns if c not in names], *names)
+    return dealt.withColumn("shards", taken).select(*[c for c in docs.columns if c not in NAMES], *NAMES), sources
+
+
+def assign_shards(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+    """``docs`` with ``size``, its source's ``source_size`` and ``target``, and ``shards``: one entry for each time it is taken.
+
+    A null or blank text has size 0. Null sources form one source, and equal
+    rows are taken alike. Columns of these names are replaced.
+    """
+    return _assigned(docs, weights, shards, seed)[0]
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mixed documents with their ``shard``, each as often as it is taken, shuffled within each shard."""
-    assigned = assign_shards(docs, weights, shards, seed)
-    copies = assigned.select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
+    """The mixed documents, each as often as it is taken, shuffled within each ``shard``.
+
+    ``copy`` numbers the times a document is taken. A shard of more than
+    ``PART_WORDS`` words is dealt at random into parts, numbered by ``part``,
+    so that no task has to sort a whole shard. Columns of these names are
+    replaced.
+    """
+    own = [c for c in docs.columns if c not in ("copy", "shard", "part")]
+    assigned, sources = _assigned(docs, weights, shards, seed)
+    total = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    parts = max(1, math.ceil(total / shards / PART_WORDS))
+    copies = assigned.select(*own, F.posexplode("shards").alias("copy", "shard"))
+    part = F.pmod(F.xxhash64(F.lit(seed + 1), "copy", "doc_id", "text"), F.lit(parts)).cast("int")
     order = F.xxhash64(F.lit(seed), "copy", "doc_id", "text")
-    return copies.repartition("shard").sortWithinPartitions("shard", order)
+    return copies.withColumn("part", part).repartition("shard", "part").sortWithinPartitions("shard", "part", order)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
