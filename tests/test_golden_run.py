@@ -63,7 +63,7 @@ def golden(spark):
     cols = ["txn_id", "customer_id", "txn_date", "merchant_id", "merchant_category", "amount"]
     copies = rows.filter((F.col("s") == 2) & (F.col("k") % 8 == 2)).select(*cols)
     orphans = rows.filter((F.col("s") == 3) & (F.col("k") % 30 == 3)).select(
-        F.concat(F.lit("X"), "txn_id").alias("txn_id"), F.lit("CUST9999").alias("customer_id"), *cols[2:])
+        F.concat(F.lit("X"), "txn_id").alias("txn_id"), F.lit(profiling.ORPHAN_ID).alias("customer_id"), *cols[2:])
     feed = rows.select(*cols).unionByName(copies).unionByName(orphans).select(
         *cols, F.lit("feed_2025.csv").alias("source_file"), F.current_timestamp().alias("received_at"))
     feed = spark.createDataFrame(feed.collect(), CARD_TXNS_SCHEMA).cache()
@@ -116,3 +116,12 @@ def test_cohorts(golden):
     persistent = [(r.customer_id, r.months_checked, r.months_disagreeing)
                   for r in questions.persistent_disagreement(mart).collect()]
     assert persistent == [(f"CUST{n:04d}", 6, 6) for n in range(1500, 2000)]
+
+
+def test_every_expected_count_is_met(golden):
+    feed, people, classified, mart = golden
+    accepted = cleaning.accepted_transactions(classified, CATEGORIES)
+    report = validation.expected_counts_check(people, feed, accepted, mart, CATEGORIES).collect()
+    assert len(report) == 16 and [tuple(r) for r in report if not r.passed] == []
+    wrong = validation.expected_counts_check(people, feed, accepted, mart, CATEGORIES, {"mart_rows": 1}).first()
+    assert tuple(wrong) == ("mart_rows", 48000, 1, False)

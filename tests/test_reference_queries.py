@@ -43,6 +43,9 @@ CASES = {
     "category_domain_check": R.CATEGORY_DOMAIN_CHECK_SQL,
     "landed_rows_per_file": R.LANDED_ROWS_PER_FILE_SQL,
     "customer_key_check": R.CUSTOMER_KEY_CHECK_SQL,
+    "customer_segments": R.CUSTOMER_SEGMENTS_SQL,
+    "spend_by_customer_attribute": R.SPEND_BY_CUSTOMER_ATTRIBUTE_SQL,
+    "month_close_restatement": R.MONTH_CLOSE_RESTATEMENT_SQL,
 }
 
 

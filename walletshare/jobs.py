@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from walletshare.operators.quality import ChecksFailed
 from walletshare.operators.setops import bag_diff
-from walletshare.plans import cleaning, mart as mart_plan, pipeline, profiling, questions, validation
-from walletshare.schema import MART_COLUMNS, TXN_COLUMNS
+from walletshare.plans import cleaning, corrections, mart as mart_plan, pipeline, profiling, publishing, questions, validation
+from walletshare.schema import CARD_TXNS_SCHEMA, MART_COLUMNS, TXN_COLUMNS
 from walletshare.session import ensure_checkpoint_dir, new_run_folder
 from walletshare.sources import loading, staged as staged_src
 from walletshare.sources.csv_export import as_text, export_csv, read_export
 from walletshare.sources.store import read_table
-from walletshare.sources.tables import Inputs, read_inputs
+from walletshare.sources.tables import Inputs, read_input, read_inputs
 
 
 class Layers:
@@ -174,6 +174,18 @@ def category_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.category_domain_check(layers.accepted, layers.categories)
 
 
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late deliveries changed each month's spend per category after the month had closed."""
+    layers = Layers(spark, tables_dir)
+    return corrections.month_close_restatement(layers.raw, layers.cardholders, layers.categories)
+
+
+def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose surviving copy a later delivery replaced, corrections included."""
+    feeds = [read_input(spark, tables_dir, name).select(*CARD_TXNS_SCHEMA.names) for name in ("card_txns", "txn_corrections")]
+    return corrections.correction_audit(feeds[0].unionByName(feeds[1]))
+
+
 # --- questions over the mart ----------------------------------------------------
 
 def category_share_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +258,16 @@ def leader_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.leader_pivot(Layers(spark, tables_dir).stored_mart())
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active customer's leading categories by money and by visits, and how its leaders behave."""
+    return questions.customer_segments(Layers(spark, tables_dir).stored_mart())
+
+
+def spend_by_customer_attribute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each city, card type and age band spends on."""
+    return questions.spend_by_customer_attribute(Layers(spark, tables_dir).mart)
+
+
 def nonpositive_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer-months netting to zero or below."""
     return questions.nonpositive_month_totals(Layers(spark, tables_dir).mart)
@@ -359,6 +381,19 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def expected_counts_check(spark: SparkSession, tables_dir: str, expected: dict[str, int] = validation.SAMPLE_COUNTS) -> DataFrame:
+    """Counts of every layer and both customer cohorts against the expected ones."""
+    ws, categories = _with_mart(spark, tables_dir, "expected-counts")
+    layers = Layers(spark, tables_dir)
+    return validation.expected_counts_check(
+        layers.cardholders, layers.raw, read_table(spark, ws.accepted), read_table(spark, ws.mart), categories, expected)
+
+
+def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of publishing every offered version of the mart in turn, and why a version was refused."""
+    return publishing.publish_versions(read_input(spark, tables_dir, "mart_versions"), new_run_folder(spark, "publish-report"))
+
+
 def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All data-quality checks; raises once naming every failure after storing the report."""
     ws, categories = _with_mart(spark, tables_dir, "validate-layers")

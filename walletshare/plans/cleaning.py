@@ -65,8 +65,8 @@ def parse_amount_value() -> Column:
     return parse_amount("amount", AMOUNT_TYPE)
 
 
-def assign_verdicts(survivors: DataFrame, cardholders: DataFrame) -> DataFrame:
-    """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash``; ``copies`` is kept if present).
+def assign_verdicts(survivors: DataFrame, cardholders: DataFrame, keep: tuple[str, ...] = ("copies",)) -> DataFrame:
+    """Apply rules 3 to 5 to survivors (one row per txn_id, with ``row_hash``; columns of ``keep`` stay if present).
 
     One left join to the distinct customer ids, which Spark broadcasts if they
     are small and otherwise splits where a customer is heavy. Rows without a
@@ -81,7 +81,7 @@ def assign_verdicts(survivors: DataFrame, cardholders: DataFrame) -> DataFrame:
         .when(amount_value.isNull(), F.lit("unparseable_amount"))
         .when(~is_iso_date("txn_date"), F.lit("unparseable_date"))
     )
-    extra = ["copies"] if "copies" in survivors.columns else []
+    extra = [c for c in keep if c in survivors.columns]
     return checked.select(
         *TXN_COLUMNS, "row_hash", *extra,
         amount_value.alias("amount_value"),
@@ -105,8 +105,8 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame) -> DataFrame:
     return verdicts.unionByName(missing)
 
 
-def accepted_transactions(classified: DataFrame, categories: list[str]) -> DataFrame:
-    """Accepted fact table: one row per txn_id that passed every rule.
+def accepted_transactions(classified: DataFrame, categories: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted fact table: one row per txn_id that passed every rule, and the columns of ``keep``.
 
     Raises during execution if a normalised category is outside ``categories``.
     """
@@ -122,6 +122,7 @@ def accepted_transactions(classified: DataFrame, categories: list[str]) -> DataF
         checked.alias("merchant_category"),
         F.col("merchant_category").alias("merchant_category_raw"),
         F.col("amount_value").alias("amount"),
+        *keep,
     )
 
 

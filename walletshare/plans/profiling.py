@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletshare.functions import is_iso_date, month_of, parse_amount, row_hash, title_case
 from walletshare.operators.aggregates import distinct_counts, duplicate_surplus, value_counts
 from walletshare.schema import AMOUNT_TYPE, TXN_COLUMNS
 
+#: Texts with which the feed marks a missing amount and an unknown customer.
+NA_AMOUNT = "NA"
+ORPHAN_ID = "CUST9999999999"
+
 
 def row_fingerprints(raw: DataFrame) -> DataFrame:
     """Every raw row, copies included, with its content fingerprint ``row_hash``."""
@@ -68,8 +72,8 @@ def category_spelling_anomalies(raw: DataFrame, categories: list[str]) -> DataFr
 def sentinel_counts(
     raw: DataFrame,
     cardholders: DataFrame,
-    na_token: str = "NA",
-    orphan_id: str = "CUST9999999999",
+    na_token: str = NA_AMOUNT,
+    orphan_id: str = ORPHAN_ID,
 ) -> DataFrame:
     """Rows holding the feed's sentinels: NA amounts, the orphan id in facts and in the master.
 
@@ -149,6 +153,11 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     return per_reason.unionByName(total.select(F.lit("all").alias("reason"), "rejects"))
 
 
+def received_in_utc(raw: DataFrame) -> Column:
+    """``received_at`` shifted so that rendering it in the session's zone shows UTC wall time."""
+    return F.to_utc_timestamp(F.col("received_at"), raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC"))
+
+
 def late_arrivals_by_month(raw: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Raw rows per (transaction month, arrival month) and how many arrived late.
 
@@ -157,9 +166,7 @@ def late_arrivals_by_month(raw: DataFrame, late_after_days: int = 1) -> DataFram
     """
     valid = is_iso_date("txn_date")
     txn_date = F.when(valid, F.col("txn_date").try_cast("date"))
-    # Shift the instant so that rendering it in the session's zone shows UTC wall time.
-    zone = raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    received_utc = F.to_utc_timestamp(F.col("received_at"), zone)
+    received_utc = received_in_utc(raw)
     arrival_date = F.to_date(received_utc)
     late = F.coalesce(F.datediff(arrival_date, txn_date) > late_after_days, F.lit(False))
     return raw.select(

@@ -228,3 +228,48 @@ def leader_pivot(mart: DataFrame, periods: list[str] | None = None) -> DataFrame
         periods = sorted(r["month"] for r in mart.select("month").distinct().collect())
     leaders = spend_leaders(mart.filter(F.col("month").isin(periods)))
     return leaders.groupBy("customer_id").pivot("month", periods).agg(F.max("dominant_category"))
+
+
+def customer_segments(mart: DataFrame) -> DataFrame:
+    """One row per active customer: attributes, leading categories over all months, and how its leaders behave.
+
+    ``switched`` compares the spend leaders of the first and last active month;
+    ``always_disagrees`` means that spend and count leader differ in every
+    month of the data.
+    """
+    attributes = ["customer_id", "city", "card_type", "age_band"]
+    per_category = mart.groupBy(*attributes, "merchant_category").agg(F.sum("spend").alias("_spend"), F.sum("txns").alias("_txns"))
+    totals = per_category.groupBy(*attributes).agg(
+        F.sum("_spend").cast("decimal(32,2)").alias("total_spend"),
+        F.min_by("merchant_category", F.struct(-F.col("_spend"), "merchant_category")).alias("spend_leader"),
+        F.min_by("merchant_category", F.struct(-F.col("_txns"), "merchant_category")).alias("visit_leader"),
+    )
+    leaders = leader_comparison(mart).groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("months_active"),
+        (F.min_by("spend_leader", "month") != F.max_by("spend_leader", "month")).alias("switched"),
+        F.count_if("disagrees").alias("_disagreeing"),
+    )
+    months = mart.select(F.count_distinct("month")).scalar()
+    return totals.join(leaders, "customer_id").select(
+        *attributes, "months_active", "total_spend", "spend_leader", "visit_leader", "switched",
+        (F.col("_disagreeing") == months).alias("always_disagrees"),
+    )
+
+
+def spend_by_customer_attribute(mart: DataFrame) -> DataFrame:
+    """Customers, transactions, net spend and spend share per category for every city, card type and age band.
+
+    Rows are reduced to one per customer and category before they are
+    repeated for the three attributes.
+    """
+    columns = ["city", "card_type", "age_band"]
+    per_customer = mart.groupBy("customer_id", *columns, "merchant_category").agg(F.sum("spend").alias("spend"), F.sum("txns").alias("txns"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    cells = per_customer.select(values.alias("_v"), "merchant_category", "spend", "txns").groupBy(
+        "_v.column_name", "_v.value", "merchant_category"
+    ).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("txns").cast("long").alias("txns"),
+        F.sum("spend").cast("decimal(32,2)").alias("spend"),
+    )
+    total = F.sum("spend").over(Window.partitionBy("column_name", "value"))
+    return cells.withColumn("spend_share", F.try_divide(F.col("spend"), total).cast("decimal(38,6)"))

@@ -407,3 +407,86 @@ SELECT 'missing' AS side, customer_id FROM expected WHERE customer_id NOT IN (SE
 UNION ALL
 SELECT 'unexpected', customer_id FROM cardholders WHERE customer_id NOT IN (SELECT customer_id FROM expected)
 """
+
+CUSTOMER_SEGMENTS_SQL = "WITH " + CLEANING_AND_MART_CTES + """,
+per_category AS (
+  SELECT customer_id, merchant_category, sum(spend) AS spend, sum(txns) AS txns FROM mart GROUP BY ALL
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY spend DESC, merchant_category) AS by_spend,
+         row_number() OVER (PARTITION BY customer_id ORDER BY txns DESC, merchant_category) AS by_visits
+  FROM per_category
+)
+SELECT c.customer_id, c.city, c.card_type, c.age_band,
+       (SELECT count(DISTINCT month) FROM mart m WHERE m.customer_id = c.customer_id) AS months_active,
+       CAST((SELECT sum(spend) FROM mart m WHERE m.customer_id = c.customer_id) AS DECIMAL(32,2)) AS total_spend,
+       s.merchant_category AS spend_leader, v.merchant_category AS visit_leader,
+       e.first_month_dominant <> e.last_month_dominant AS switched,
+       (SELECT count(*) FROM comparison p WHERE p.customer_id = c.customer_id AND disagrees)
+         = (SELECT count(DISTINCT month) FROM mart) AS always_disagrees
+FROM cardholders c JOIN endpoints e USING (customer_id)
+JOIN top s ON s.customer_id = c.customer_id AND s.by_spend = 1
+JOIN top v ON v.customer_id = c.customer_id AND v.by_visits = 1
+"""
+
+SPEND_BY_CUSTOMER_ATTRIBUTE_SQL = "WITH " + CLEANING_AND_MART_CTES + """,
+stacked AS (
+  SELECT 'city' AS column_name, city AS value, * FROM mart
+  UNION ALL SELECT 'card_type', card_type, * FROM mart
+  UNION ALL SELECT 'age_band', age_band, * FROM mart
+),
+attribute_cells AS (
+  SELECT column_name, value, merchant_category, count(DISTINCT customer_id) AS customers, sum(txns) AS txns, sum(spend) AS spend
+  FROM stacked GROUP BY ALL
+),
+cents AS (
+  SELECT *, CAST(spend * 100 AS HUGEINT) AS part, CAST(sum(spend) OVER (PARTITION BY column_name, value) * 100 AS HUGEINT) AS whole
+  FROM attribute_cells
+)
+SELECT column_name, value, merchant_category, customers, CAST(txns AS BIGINT) AS txns, CAST(spend AS DECIMAL(32,2)) AS spend,
+       CASE WHEN whole <> 0 THEN
+         CAST(sign(part) * sign(whole) * ((2000000 * abs(part) + abs(whole)) // (2 * abs(whole))) / 1000000 AS DECIMAL(38,6))
+       END AS spend_share
+FROM cents
+"""
+
+#: Every month's survivors are chosen anew among the rows that had arrived when it closed.
+MONTH_CLOSE_RESTATEMENT_SQL = "WITH " + CLEANING_AND_MART_CTES + r""",
+months AS (
+  SELECT DISTINCT substr(txn_date, 1, 7) AS as_of FROM card_txns
+  WHERE regexp_full_match(txn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(txn_date AS DATE) IS NOT NULL
+),
+known AS (
+  SELECT as_of, t.*, row_number() OVER (PARTITION BY as_of, txn_id ORDER BY
+           txn_date ASC NULLS FIRST, merchant_id ASC NULLS FIRST, amount ASC NULLS FIRST,
+           sha256(concat_ws('||', txn_id, coalesce(customer_id, ''), coalesce(txn_date, ''),
+                  coalesce(merchant_id, ''), coalesce(merchant_category, ''), coalesce(amount, ''))),
+           customer_id ASC NULLS FIRST, merchant_category ASC NULLS FIRST) AS rn
+  FROM months JOIN card_txns t
+    ON timezone('UTC', t.received_at) < CAST(as_of || '-01' AS TIMESTAMP) + INTERVAL 1 MONTH
+  WHERE txn_id IS NOT NULL
+),
+closed AS (
+  SELECT as_of AS month, customer_id,
+         array_to_string(list_transform(string_split(lower(trim(merchant_category)), ' '),
+                         lambda w: upper(w[1:1]) || w[2:]), ' ') AS merchant_category,
+         TRY_CAST(trim(amount) AS DECIMAL(12,2)) AS amount
+  FROM known k
+  WHERE rn = 1 AND substr(txn_date, 1, 7) = as_of
+    AND regexp_full_match(txn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(txn_date AS DATE) IS NOT NULL
+    AND regexp_full_match(amount, ' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *') AND TRY_CAST(trim(amount) AS DECIMAL(12,2)) IS NOT NULL
+    AND EXISTS (SELECT 1 FROM cardholders c WHERE c.customer_id = k.customer_id)
+),
+both_sides AS (
+  SELECT month, merchant_category, customer_id, 1 AS closed_txns, amount AS closed_spend, 0 AS final_txns, 0 AS final_spend FROM closed
+  UNION ALL SELECT substr(txn_date, 1, 7), merchant_category, customer_id, 0, 0, 1, amount FROM accepted
+),
+per_customer AS (
+  SELECT month, merchant_category, customer_id, sum(closed_txns) AS ct, sum(closed_spend) AS cs, sum(final_txns) AS ft, sum(final_spend) AS fs
+  FROM both_sides GROUP BY ALL
+)
+SELECT month, merchant_category, CAST(sum(ct) AS BIGINT) AS closed_txns, CAST(sum(cs) AS DECIMAL(22,2)) AS closed_spend,
+       CAST(sum(ft) AS BIGINT) AS final_txns, CAST(sum(fs) AS DECIMAL(22,2)) AS final_spend,
+       count(*) FILTER (WHERE ct <> ft OR cs <> fs) AS customers_restated
+FROM per_customer GROUP BY month, merchant_category
+"""

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletshare.functions import month_of
-from walletshare.operators.quality import require
+from walletshare.functions import month_of, parse_amount
+from walletshare.operators.aggregates import duplicate_surplus
 from walletshare.session import run_concurrently
 from walletshare.operators.setops import bag_diff
-from walletshare.schema import REJECT_REASONS
+from walletshare.plans import profiling, questions
+from walletshare.schema import AMOUNT_TYPE, REJECT_REASONS
 
 CM = ("customer_id", "month")
 
@@ -208,6 +209,46 @@ def validation_report(
     return spark.createDataFrame(report_rows(values), "check string, observed string, expected string, passed boolean")
 
 
-def validate(report: DataFrame) -> DataFrame:
-    """Raise once naming every failed check; returns the report when all pass."""
-    return require(report)
+
+#: Counts of the published sample feed, per measure.
+SAMPLE_COUNTS = {
+    "customers": 2000, "silver_customers": 1000, "gold_customers": 500, "platinum_customers": 500,
+    "raw_rows": 121900, "surplus_rows": 1500, "orphan_rows": 400, "na_amounts": 800, "negative_amounts": 600,
+    "spelling_anomalies": 250, "raw_categories": 11, "accepted_rows": 119200, "categories": 8, "mart_rows": 48000,
+    "switchers": 300, "always_disagreeing": 500,
+}
+
+
+def expected_counts_check(cardholders: DataFrame, raw: DataFrame, accepted: DataFrame, mart: DataFrame,
+                          categories: list[str], expected: dict[str, int] = SAMPLE_COUNTS) -> DataFrame:
+    """Observed against expected count of every measure (measure, observed, expected, passed).
+
+    ``accepted`` and ``mart`` are read several times and should be stored
+    tables. Only one row of counts per aggregate reaches the driver.
+    """
+    per_category = raw.groupBy("merchant_category").agg(F.count(F.lit(1)).alias("_n"))
+    canonical = F.coalesce(F.col("merchant_category").isin(categories), F.lit(False))
+    aggregates = {
+        "cardholders": cardholders.agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[F.count_if(F.col("card_type") == t).alias(f"{t.lower()}_customers") for t in ("Silver", "Gold", "Platinum")]),
+        "raw": raw.agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(F.col("customer_id") == profiling.ORPHAN_ID).alias("orphan_rows"),
+            F.count_if(F.col("amount") == profiling.NA_AMOUNT).alias("na_amounts"),
+            F.count_if(parse_amount("amount", AMOUNT_TYPE) < 0).alias("negative_amounts")),
+        "surplus": duplicate_surplus(raw, "txn_id").withColumnRenamed("surplus", "surplus_rows"),
+        "spellings": per_category.agg(
+            F.coalesce(F.sum(F.when(~canonical, F.col("_n"))), F.lit(0)).alias("spelling_anomalies"),
+            F.count("merchant_category").alias("raw_categories")),
+        "accepted": accepted.groupBy("merchant_category").agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("accepted_rows"), F.count(F.lit(1)).alias("categories")),
+        "mart": mart.agg(F.count(F.lit(1)).alias("mart_rows")),
+        "switchers": questions.switchers_between_months(mart).agg(F.count(F.lit(1)).alias("switchers")),
+        "disagreeing": questions.persistent_disagreement(mart).agg(F.count(F.lit(1)).alias("always_disagreeing")),
+    }
+    rows = run_concurrently({name: (lambda df=df: df.first().asDict()) for name, df in aggregates.items()})
+    observed = {measure: n for row in rows.values() for measure, n in row.items()}
+    return mart.sparkSession.createDataFrame(
+        [(m, observed[m], expected[m], observed[m] == expected[m]) for m in expected],
+        "measure string, observed bigint, expected bigint, passed boolean")
