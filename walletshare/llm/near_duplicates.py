@@ -130,16 +130,22 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
+def _all_settled(edges: DataFrame) -> bool:
+    """Whether every node has one link at most, and it leads to a node that has none."""
+    ends = edges.select(F.col("x").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("y").alias("node"), F.lit(0).alias("up")))
+    links = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return links.filter("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Component of each node of ``links`` (x, y): the smallest node that links lead to, as (node, component).
 
-    Alternates two steps until nothing changes: larger neighbours move to the
-    smallest neighbour, then smaller ones do. Both are joins with aggregates,
-    so no component is ever held in one place.
+    Alternates two steps until every node is linked with its component alone:
+    larger neighbours move to the smallest neighbour, then smaller ones do.
+    Both are joins with aggregates, so no component is ever held in one place.
     """
     edges = stored(links.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).filter("x != y").distinct(), "links")
-    state = None
-    while True:
+    while not _all_settled(edges):
         both = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
         least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
         large = both.filter("y > x").join(least, "x").select(F.col("y").alias("x"), F.col("m").alias("y")).distinct()
@@ -147,11 +153,7 @@ def connected(links: DataFrame) -> DataFrame:
         least = down.groupBy("x").agg(F.min("y").alias("m"))
         small = down.join(least, "x").select(F.col("y").alias("x"), F.col("m").alias("y")).unionByName(least.select("x", F.col("m").alias("y")))
         edges = stored(small.filter("x != y").distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    nodes = edges.groupBy("x").agg(F.min("y").alias("component")).withColumnRenamed("x", "node")
+    nodes = edges.select(F.col("x").alias("node"), F.col("y").alias("component"))
     return nodes.unionByName(nodes.select(F.col("component").alias("node"), "component").distinct())
 
 
@@ -210,7 +212,8 @@ def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int)
     to_hub = stored(members.join(hubs, "band").filter("node != hub").select(*_ordered("node", "hub")).distinct(), "pairs")
     links = stored(_confirmed(to_hub, sets, percent), "confirmed")
 
-    groups = members.join(connected(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    first = connected(links)
+    groups = members.join(first, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     divided = groups.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
     divided = stored(groups.join(divided.select("band"), "band"), "divided")
     small = divided.filter(F.col("n") <= SMALL_BUCKET)
@@ -218,7 +221,8 @@ def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int)
     listed = small.join(other, "band").filter("node > other and group != other_group").select(*_ordered("node", "other")).distinct()
     large = divided.filter(F.col("n") > SMALL_BUCKET).select("node", "group").distinct()
     more = listed.unionByName(_pairs_by_rare_shingles(large, sets, percent)).distinct().join(to_hub, ["x", "y"], "left_anti")
-    return connected(links.unionByName(_confirmed(more, sets, percent)))
+    known = first.select(F.col("node").alias("x"), F.col("component").alias("y"))
+    return connected(known.unionByName(_confirmed(more, sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
