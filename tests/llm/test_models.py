@@ -18,7 +18,9 @@ def make(spark, rows):
     return spark.createDataFrame([(*r, None, None)[:4] for r in rows], DOCS)
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("small_bucket", [16, 1])
+def test_components_equal_brute_force(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
     rng = random.Random(3)
     base = [[f"w{rng.randrange(400)}" for _ in range(80)] for _ in range(6)]
     rows = []

@@ -180,7 +180,9 @@ def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) ->
 
     If two sets are similar, they share one of the rarest shingles of each: so
     many that the rest alone is too small a part. Copies that differ in their
-    own edits have those as rarest shingles, and so don't meet.
+    own edits have those as rarest shingles, and so don't meet. The first
+    rare shingle that two sets share leaves at most the shingles after it to
+    be shared too; pairs for which these are too few are left out.
     """
     shingles = (sets.join(nodes, "node").mapInArrow(_unpack, "node long, group long, shingles array<long>")
                 .select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
@@ -189,12 +191,14 @@ def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) ->
     enough = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
     rare = (shingles.join(spread, "shingle").groupBy("node", "group", "n")
             .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("by_docs"))
-            .select("node", "group", "n", F.explode(F.slice("by_docs", F.lit(1), enough)).alias("r"))
-            .filter("r.docs > 1").select("node", "group", "n", "r.shingle"))
+            .select("node", "group", "n", F.posexplode(F.slice("by_docs", F.lit(1), enough)).alias("place", "r"))
+            .filter("r.docs > 1").select("node", "group", "n", (F.col("n") - F.col("place")).alias("left"), "r.shingle"))
     rare = stored(rare, "rare")
-    other = rare.withColumnsRenamed({"node": "other", "group": "other_group", "n": "other_n"})
+    other = rare.withColumnsRenamed({"node": "other", "group": "other_group", "n": "other_n", "left": "other_left"})
     near_size = F.col("n").between(F.col("other_n") * percent / 100, F.col("other_n") * 100 / percent)
-    return (rare.join(other, "shingle").filter((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & near_size)
+    # Sets of n and m shingles are similar if they share percent / (100 + percent) of n + m.
+    enough_left = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    return (rare.join(other, "shingle").filter((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & near_size & enough_left)
             .select(F.col("node").alias("x"), F.col("other").alias("y")).distinct())
 
 
