@@ -76,6 +76,16 @@ def test_passage_is_found_with_replaced_words(spark):
     assert spaced_seeds.decontaminate(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passage_is_found_wherever_it_starts(spark):
+    short, item = [f"short{i}" for i in range(8)], [f"item{i}" for i in range(14)]
+    edited = [w if i not in (2, 6) else "other" for i, w in enumerate(item)]
+    rows = [(10 * k + at, " ".join([f"fill{i}" for i in range(at)] + passage + ["end"]), "a")
+            for k, passage in enumerate((short, edited)) for at in range(4)]
+    benchmark = spark.createDataFrame([(0, " ".join(short)), (1, " ".join(item))], "item_id long, text string")
+    found = spaced_seeds.find_overlaps(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(10 * k + at, k, (8, 10)[k]) for k in (0, 1) for at in range(4)}
+
+
 def test_capture_is_judged_by_the_lists_of_its_day(spark):
     day = lambda n: datetime(2024, 1, 1 + n)
     entries = spark.createDataFrame(

@@ -17,9 +17,6 @@ from walletshare.llm.common import join_rows, let, read_table, stored, with_text
 
 #: Word places of a window that are compared (1) or ignored (0).
 MASKS = ("11011011", "111000111")
-#: Windows of documents start so many words apart. The benchmark's start at every word, so a passage of
-#: as many words as the longest mask and one more still meets itself under each mask.
-DOC_STRIDE = 2
 #: Least score of an overlap: a point for each equal word, less one for each replaced word.
 MIN_SCORE = 10
 #: Most benchmark items that are sent to all executors at once; more go in further blocks.
@@ -32,17 +29,16 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(parts, lambda w: F.xxhash64(w))
 
 
-def _windows(df: DataFrame, hashes: Column, stride: int) -> DataFrame:
-    """One row per mask and window: ``seed`` and the ``place`` of its first word; columns of ``df`` stay.
+def _windows(df: DataFrame, hashes: Column) -> DataFrame:
+    """One row per mask and word a window starts at: ``seed`` and the ``place`` of that word; columns of ``df`` stay.
 
-    Mask k takes windows from place k on, ``stride`` apart. The outer form of
-    explode keeps Spark from adding a filter that would compute the windows
-    once more; its null seeds meet nothing in a join.
+    The outer form of explode keeps Spark from adding a filter that would
+    compute the windows once more; its null seeds meet nothing in a join.
     """
     def of_mask(h: Column, k: int, mask: str) -> Column:
         places = [i for i, x in enumerate(mask) if x == "1"]
         last = F.size(h) - len(mask)
-        starts = F.when(last >= k % stride, F.sequence(F.lit(k % stride), last, F.lit(stride)))
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last))
         return F.transform(starts, lambda i: F.struct(
             i.alias("place"), F.xxhash64(F.lit(k), *[F.get(h, i + p) for p in places]).alias("seed")))
 
@@ -65,7 +61,8 @@ def _overlap_score(doc: Column, item: Column, shift: Column) -> Column:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
     """Rows of ``docs`` (doc_id, _text_hash) that hold a passage of a benchmark item, with the best score per item.
 
-    An item with fewer than ``min_score`` words must be there whole. Items
+    An item with fewer than ``min_score`` words must be there whole. A longer
+    passage is found if its replaced words leave one window of a mask equal. Items
     shorter than the shortest mask have no window and are never found; null
     and empty texts neither hold nor give passages. Repeated items count once
     per ``item_id``. The benchmark goes to the executors in blocks of bounded
@@ -75,11 +72,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SC
     items = stored(items.filter(F.size("item") >= min(map(len, MASKS))), "benchmark")
     blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
     texts = with_text_hash(docs).select("doc_id", "_text_hash", "text")
-    windows = _windows(texts, _word_hashes(F.col("text")), DOC_STRIDE).drop("text")
+    windows = _windows(texts, _word_hashes(F.col("text"))).drop("text")
     found = None
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        seeds = _windows(part, F.col("item"), 1).select("seed", "item_id", "item", F.col("place").alias("item_place"))
+        seeds = _windows(part, F.col("item")).select("seed", "item_id", "item", F.col("place").alias("item_place"))
         met = windows.join(F.broadcast(seeds), "seed").select(
             "doc_id", "_text_hash", "item_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
         found = met if found is None else found.unionByName(met)
