@@ -58,6 +58,15 @@ def test_widespread_line_stays_once_and_copies_stay_whole(spark):
     assert texts[20] is None and texts[21] == ""
 
 
+def test_widespread_lines_are_cut_whatever_their_share(spark):
+    shared = "\n".join(f"line {k} of a long passage that many sites repeat" for k in range(5))
+    rows = [(i, f"{shared}\nown text {i}", f"s{i}") for i in range(6)]
+    rows += [(10 + i, f"{shared}\na page that was copied\nto many sites", f"s{i}") for i in range(6)]
+    got = {r.doc_id: r.text for r in site_spread.remove_widespread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0] == rows[0][1] and all(got[i] == f"own text {i}" for i in range(1, 6))
+    assert all(got[10 + i] == "a page that was copied\nto many sites" for i in range(6))
+
+
 def test_line_on_too_few_sites_stays(spark):
     rows = [(i, f"a line on few sites\nown text number {i} is long enough to stay", f"s{i % 3}") for i in range(30)]
     assert site_spread.remove_widespread_lines(spark.createDataFrame(rows, DOCS)).filter("n_removed > 0").count() == 0

@@ -33,47 +33,62 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of lines on at least ``min_sites`` distinct sites, and the smallest id of a document that has each."""
+    """Lines on at least ``min_sites`` distinct sites: ``line_hash``, ``home`` and ``few_pages``.
+
+    ``home`` is the smallest id of a document that has the line. ``few_pages``
+    tells that fewer than ``min_sites`` different texts have it, so that it
+    came to most of its sites with copies of a whole page.
+    """
+    facts = ["line_hash", "home", "few_pages"]
     found = _occurrences(docs)
     sketched = (found.groupBy("line_hash")
-                .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min("doc_id").alias("home"))
-                .select("line_hash", "home", F.hll_sketch_estimate("sites").alias("estimate")))
+                .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.hll_sketch_agg("_text_hash", SKETCH_BITS).alias("pages"),
+                     F.min("doc_id").alias("home"))
+                .select("line_hash", "home", (F.hll_sketch_estimate("pages") < min_sites).alias("few_pages"),
+                        F.hll_sketch_estimate("sites").alias("estimate")))
     margin = max(1, round(0.15 * min_sites))
-    sure = sketched.filter(F.col("estimate") > min_sites + margin).select("line_hash", "home")
+    sure = sketched.filter(F.col("estimate") > min_sites + margin).select(facts)
     near = sketched.filter(F.col("estimate").between(min_sites - margin, min_sites + margin))
-    exact = (found.select("line_hash", "site").join(near.select("line_hash", "home"), "line_hash")
-             .groupBy("line_hash", "home", "site").agg(F.lit(1).alias("one"))
-             .groupBy("line_hash", "home").agg(F.count("one").alias("n")).filter(F.col("n") >= min_sites))
-    return sure.unionByName(exact.select("line_hash", "home"))
+    exact = (found.select("line_hash", "site").join(near.select(facts), "line_hash")
+             .groupBy(*facts, "site").agg(F.lit(1).alias("one"))
+             .groupBy(facts).agg(F.count("one").alias("n")).filter(F.col("n") >= min_sites))
+    return sure.unionByName(exact.select(facts))
+
+
+def _copied_texts(docs: DataFrame) -> DataFrame:
+    """``_text_hash`` of the texts that documents with different ids share."""
+    ids = (with_text_hash(docs).groupBy("_text_hash")
+           .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("named"), F.count(F.lit(1)).alias("n")))
+    return ids.filter((F.col("low") < F.col("high")) | F.col("named").between(1, F.col("n") - 1)).select("_text_hash")
 
 
 def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with widespread lines cut from ``text``, and the number of lines cut in ``n_removed``.
 
     Each line stays in the document with the smallest id that has it, so none
-    leaves the corpus. A document more than half of which is widespread is no
-    page with boilerplate but a copy of others: it stays whole, for a
-    near-duplicate step to judge. Lines of fewer than three words stay. Null
-    and empty texts stay as they are, and repeated rows are treated alike.
+    leaves the corpus. Exact copies of a page keep the lines that hardly any
+    other page has, for a near-duplicate step to judge, and lose the others.
+    Lines of fewer than three words stay. Null and empty texts stay as they
+    are, and repeated rows are treated alike.
     """
     spread = widespread_lines(docs, min_sites)
-    cut = (_occurrences(docs).join(spread, "line_hash")
-           .filter(~F.col("doc_id").eqNullSafe(F.col("home")))
-           .groupBy("doc_id", "_text_hash")
-           .agg(F.sort_array(F.collect_set("place")).alias("_cut"), F.sum("chars").alias("_chars"),
-                F.count_distinct("place").alias("_places"), F.count(F.lit(1)).alias("_rows")))
+    places = (_occurrences(docs).join(spread, "line_hash")
+              .filter(~F.col("doc_id").eqNullSafe(F.col("home")))
+              .groupBy("doc_id", "_text_hash")
+              .agg(F.collect_set("place").alias("all"), F.collect_set(F.when(~F.col("few_pages"), F.col("place"))).alias("common")))
+    copied = _copied_texts(docs).withColumn("copied", F.lit(True))
+    cut = places.join(copied, "_text_hash", "left").select(
+        "doc_id", "_text_hash", F.sort_array(F.when(F.col("copied"), F.col("common")).otherwise(F.col("all"))).alias("_cut"))
     joined = join_rows(with_text_hash(docs), cut, "left")
-    # Equal rows each add their lines, so the sum is divided by how often the row came.
-    boilerplate = 2 * F.col("_chars") * F.col("_places") / F.col("_rows") <= F.length("text")
 
     def rest(lines: Column) -> Column:
         ends = F.concat("_cut", F.array(F.size(lines)))
         after = lambda i: F.coalesce(F.get("_cut", i - 1) + 1, F.lit(0))
         return F.array_join(F.flatten(F.transform(ends, lambda end, i: F.slice(lines, after(i) + 1, end - after(i)))), "\n")
 
-    return (joined.withColumn("n_removed", F.when(boilerplate, F.size("_cut")).otherwise(0))
+    return (joined.withColumn("n_removed", F.when(F.col("_cut").isNotNull(), F.size("_cut")).otherwise(0))
             .withColumn("text", F.when(F.col("n_removed") > 0, let(_lines(), rest)).otherwise(F.col("text")))
-            .drop("_text_hash", "_cut", "_chars", "_places", "_rows"))
+            .drop("_text_hash", "_cut"))
 
 
 def site_spread_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
