@@ -131,6 +131,22 @@ def test_patterns_of_seeds_find_further_secrets(spark):
     assert got == {**{i: 1 for i in range(8)}, 20: 1, 21: 0, 22: 0}
 
 
+def test_values_after_a_key_are_found_whole(spark):
+    # All secrets here are made up for the test.
+    values = ["hunter2", "correcthorsebattery", "x1" * 150, "ab/cd+ef12==", "12345"]
+    rows = [(i, f"my password={v} 12345 hunter2") for i, v in enumerate(values)] + [(9, 'a "pwd": "two words" b')]
+    got = {r.doc_id: [(s.start, s.end) for s in r.learned] for r in private_data.find_private_data(make(spark, rows)).collect()}
+    assert got == {**{i: [(12, 12 + len(v))] for i, v in enumerate(values)}, 9: [(10, 19)]}
+
+
+def test_numbers_are_learned_from_their_context(spark):
+    # All numbers here are made up for the test.
+    rows = [(i, f"of member {n} with token={n}") for i, n in enumerate(range(518273640, 518273648))]
+    rows += [(20, "of member 907182736 only"), (21, "in the year 2024 of 1234 people")]
+    got = {r.doc_id: len(r.learned) for r in private_data.find_private_data(make(spark, rows)).collect()}
+    assert got == {**{i: 2 for i in range(8)}, 20: 1, 21: 0}
+
+
 def test_rules_classify_held_out_texts(spark):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choice("abcdefgh") * rng.randrange(2, 9) for _ in range(80))

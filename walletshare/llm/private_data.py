@@ -10,10 +10,9 @@ confidence mark every value that shows them.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,10 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: A value of at least 12 letters and digits, with the key before it if there is one.
-_VALUE = re.compile(r"""(?<![A-Za-z0-9_])(?:([A-Za-z_]{2,20})\x20?[=:]\x20?["']?)?([A-Za-z0-9_-]{12,200})(?![A-Za-z0-9_-])""")
+#: A seed key and its value: what stands between quotes, or else all up to a blank or quote.
+_SEEDED = re.compile(rf"""(?<![A-Za-z0-9_])({"|".join(SEED_KEYS)})["']?\x20?[=:]\x20?(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\x20\x09-\x0D"']+))""", re.I)
+#: Any other value after a key, and without one a value that has a digit or is a long word.
+_VALUE = re.compile(r"""(?<![A-Za-z0-9_])(?:([A-Za-z_]{2,}+)["']?\x20?[=:]\x20?["']?([A-Za-z0-9_-]++)|((?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]++|[A-Za-z_-]{12,}+))""")
 _WORD_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$")
 
 SPAN = "struct<kind:string,start:long,end:long>"
@@ -82,21 +83,47 @@ def _shape(value: str) -> str:
     return f"mixed{len(value)}"
 
 
+def _value(text: str, begin: int, span: tuple[int, int], key: str, seed: bool) -> tuple | None:
+    """A value with its patterns; ``begin`` is where its key starts, or itself.
+
+    A value of nine characters or more with a digit is the same wherever it
+    stands. Plain words and short numbers are told apart by the key or word
+    before them, so one that was once a password marks no other use.
+    """
+    value = text[slice(*span)].rstrip(".,;:!?)]}") or text[slice(*span)]
+    before = _WORD_BEFORE.search(text, max(0, begin - 40), begin)
+    patterns = [f"key {key}"] if key else []
+    if before:
+        patterns.append(f"after {before[1].lower()} {_shape(value)}")
+    if len(value) >= 9 and re.search("[0-9]", value):
+        patterns += [f"shape {_shape(value)}", f"start {value[:4]} {len(value)}"]
+    elif patterns:
+        value = f"{key or before[1].lower()} {value}"
+    return (*span, value, seed, patterns) if patterns else None
+
+
 def _values(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple]:
-    """Values that could be identifiers: letters with digits, outside the spans already found."""
-    begins = sorted(a for _, a, _ in taken)
-    reach = [0, *accumulate((b for _, _, b in sorted(taken, key=itemgetter(1))), max)]  # how far the first k spans reach
+    """Values that could be identifiers, outside the spans already found."""
+    def reaches(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+        """Where spans begin, and how far the first k of them reach."""
+        spans = sorted(spans)
+        return [a for a, _ in spans], [0, *accumulate((b for _, b in spans), max)]
+
+    spans = [(a, b) for _, a, b in taken]
+    begins, reach = reaches(spans)
+    for m in _SEEDED.finditer(text):
+        span = m.span(m.lastindex)
+        if reach[bisect_right(begins, span[0])] < span[1]:
+            spans.append(span)
+            yield _value(text, m.start(), span, m[1].lower(), True)
+    begins, reach = reaches(spans)
     for m in _VALUE.finditer(text):
-        value, (start, end) = m[2], m.span(2)
-        if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)) or reach[bisect_left(begins, end)] > start:
-            continue
-        key, before = (m[1] or "").lower(), _WORD_BEFORE.search(text, max(0, m.start() - 40), m.start())
-        patterns = [f"shape {_shape(value)}", f"start {value[:4]} {len(value)}"]
-        if key:
-            patterns.append(f"key {key}")
-        if before:
-            patterns.append(f"after {before[1].lower()} {_shape(value)}")
-        yield start, end, value, key in SEED_KEYS or value.startswith(SEED_STARTS), patterns
+        span = m.span(m.lastindex)
+        value = text[slice(*span)]
+        if reach[bisect_left(begins, span[1])] <= span[0] and value.strip("_-"):
+            found = _value(text, m.start(), span, (m[1] or "").lower(), len(value) >= 12 and value.startswith(SEED_STARTS))
+            if found:
+                yield found
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
