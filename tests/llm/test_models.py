@@ -87,6 +87,17 @@ def test_base_score_equals_exact_counts(spark):
         assert got[i].score < 0
 
 
+def test_slices_of_the_filter_keep_every_pair(spark, monkeypatch):
+    rng = random.Random(7)
+    docs = make(spark, [(i, " ".join(f"w{rng.randrange(30)}" for _ in range(60))) for i in range(40)] + [(50, None)])
+    scores = lambda model: {r.doc_id: r.score for r in bloom_model.score(docs, *model).collect()}
+    whole = scores(bloom_model.train(docs))
+    monkeypatch.setattr(bloom_model, "SLICE_BITS", 1 << 14)
+    sliced = bloom_model.train(docs)
+    assert sliced[1]["slices"] > 1
+    assert scores(sliced) == pytest.approx(whole, rel=0.02)
+
+
 def test_filter_never_reads_less_than_was_stored():
     pairs, levels = np.arange(500, dtype=np.int64) * 977, np.arange(500) % 7 + 1
     table = np.zeros(600, dtype=np.uint64)

@@ -2,7 +2,7 @@
 
 The filter stores how often a word pair was seen as a level on a logarithmic
 scale: a pair of level q is entered with 1, 2, ... q, and a reader probes these
-in turn until one is missing. It is small enough to go to every worker.
+in turn until one is missing. It goes to every worker in slices of bounded size.
 Probabilities are smoothed by absolute discounting: what the stored pairs of a
 word leave over is spread by the exact single-word probabilities.
 """
@@ -22,9 +22,10 @@ from walletshare.llm.text_arrays import scramble, word_hashes
 
 #: A word is in the model's vocabulary if it makes up this share of all tokens, so there are never more of them.
 VOCABULARY = 1 << 20
-#: Likewise for the word pairs of the filter; single occurrences stay out.
-PAIRS = 1 << 25
+#: Pairs seen less often stay out of the filter.
 MIN_COUNT = 2
+#: Bits of the filter that are in memory at once; a larger filter is made and read in slices.
+SLICE_BITS = 1 << 29
 DISCOUNT = 0.75
 BITS_PER_LEVEL = 12
 #: Stands for the end of a text.
@@ -89,16 +90,26 @@ def _entries(words: int) -> Callable:
     return run
 
 
-def _level_count(level, least: int):
+def _filter_slice(pairs: DataFrame, k: int, slices: int) -> np.ndarray:
+    """The filter of the pairs whose first word belongs to slice ``k``."""
+    part = pairs.filter(F.shiftright("pair", 32) % slices == k)
+    levels = part.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    table = np.zeros(max(1, levels * BITS_PER_LEVEL // 64), dtype=np.uint64)
+    filled = part.mapInArrow(_entries(len(table)), "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def _level_count(level):
     """Count that a level stands for; levels are a factor of the square root of 2 apart."""
-    return least * 2 ** ((level - 1) / 2 + 0.25)
+    return MIN_COUNT * 2 ** ((level - 1) / 2 + 0.25)
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, dict]:
-    """Exact counts of all tokens (token, n), and the model: vocabulary, remaining shares and filter.
+    """Exact counts of all tokens (token, n), and the model: vocabulary, remaining shares and pairs.
 
     Counting covers every token and pair of ``docs``. What reaches the driver
-    is bounded by ``VOCABULARY`` and ``PAIRS`` at any size of the input.
+    is bounded by ``VOCABULARY`` at any size of the input.
     """
     texts = docs.select("text")
     counts = stored(texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
@@ -115,22 +126,19 @@ def train(docs: DataFrame) -> tuple[DataFrame, dict]:
             keys = [_pair_keys(_ids(tokens, sent.value), end)[1] for _, tokens, _ in _stream(batch.column("text"))]
             yield _counted([k[k >= 0] for k in keys], "pair")
 
-    least = max(MIN_COUNT, math.ceil(total / PAIRS))
-    level = F.floor(2 * F.log2(F.col("n") / least) + 1e-9) + 1
+    level = F.floor(2 * F.log2(F.col("n") / MIN_COUNT) + 1e-9) + 1
     pairs = stored(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                   .filter(F.col("n") >= least).select("pair", level.alias("level")), "pairs") if total else None
-    left, table = np.ones(len(vocabulary)), np.zeros(1, dtype=np.uint64)
+                   .filter(F.col("n") >= MIN_COUNT).select("pair", level.alias("level")), "pairs") if total else None
+    left, slices = np.ones(len(vocabulary)), 1
     if pairs is not None:
         levels = pairs.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-        table = np.zeros(max(1, levels * BITS_PER_LEVEL // 64), dtype=np.uint64)
-        filled = (pairs.mapInArrow(_entries(len(table)), "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))).toArrow()
-        table[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-        kept = F.lit(float(least)) * F.pow(F.lit(2.0), (F.col("level") - 1) / 2 + 0.25) - DISCOUNT
+        slices = max(1, math.ceil(levels * BITS_PER_LEVEL / SLICE_BITS))
+        kept = F.lit(float(MIN_COUNT)) * F.pow(F.lit(2.0), (F.col("level") - 1) / 2 + 0.25) - DISCOUNT
         used = pairs.groupBy(F.shiftright("pair", 32).alias("first")).agg(F.sum(kept).alias("kept")).toArrow()
         first = used["first"].to_numpy()
         left[first] = np.clip(1 - used["kept"].to_numpy() / count[first], 0.02, 1)
-    return counts, {"total": total, "distinct": distinct, "least": least, "end": end, "vocabulary": vocabulary,
-                    "count": count, "left": left, "table": table}
+    return counts, {"total": total, "distinct": distinct, "end": end, "vocabulary": vocabulary,
+                    "count": count, "left": left, "pairs": pairs, "slices": slices}
 
 
 def score(docs: DataFrame, counts: DataFrame, model: dict) -> DataFrame:
@@ -140,31 +148,48 @@ def score(docs: DataFrame, counts: DataFrame, model: dict) -> DataFrame:
     alone. Rare words are outside the vocabulary: their exact counts come from
     a join, in which no word can be frequent. Equal rows get equal scores.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = sent.value
-        room = m["total"] + 0.5 * (m["distinct"] + 1)
-        for batch in batches:
-            n, base, full, rare = [], [], [], []
-            for _, tokens, starts in _stream(batch.column("text")):
-                ids = _ids(tokens, m["vocabulary"]) if len(m["vocabulary"]) else np.full(len(tokens), -1)
-                known = ids >= 0
-                single = np.where(known, (np.append(m["count"], 0)[ids] + 0.5) / room, 1.0)  # rare words follow later
-                before, pairs = _pair_keys(ids, m["end"] if len(m["vocabulary"]) else -1)
-                left = np.where(before >= 0, np.append(m["left"], 1.0)[before], 1.0)
-                levels = read_levels(m["table"], pairs)
-                seen = np.where(levels > 0, _level_count(levels, m["least"]) - DISCOUNT, 0) / np.append(m["count"], 1)[before]
-                ends = np.append(starts, len(tokens))
-                n += np.diff(ends).tolist()
-                base += np.add.reduceat(np.log10(single), starts).tolist()
-                full += np.add.reduceat(np.log10(np.minimum(seen + left * single, 1.0)), starts).tolist()
-                rare += [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(full, pa.float64()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "base", "full", "rare"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, base double, full double, rare array<long>")
+    context, pairs, slices = docs.sparkSession.sparkContext, model["pairs"], model["slices"]
+    sent = context.broadcast({name: part for name, part in model.items() if name != "pairs"})
+
+    def add_slice(k: int, table) -> Callable:
+        """Add the log terms of words after a word of slice ``k``; the last slice also gives what needs no pairs."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            m = sent.value
+            room = m["total"] + 0.5 * (m["distinct"] + 1)
+            for batch in batches:
+                n, base, full, rare = [], [], [], []
+                for _, tokens, starts in _stream(batch.column("text")):
+                    ids = _ids(tokens, m["vocabulary"]) if len(m["vocabulary"]) else np.full(len(tokens), -1)
+                    known = ids >= 0
+                    single = np.where(known, (np.append(m["count"], 0)[ids] + 0.5) / room, 1.0)  # rare words follow later
+                    before, keys = _pair_keys(ids, m["end"] if len(m["vocabulary"]) else -1)
+                    here = np.maximum(before, 0) % slices == k
+                    left = np.where(before >= 0, np.append(m["left"], 1.0)[before], 1.0)
+                    levels = read_levels(table.value, np.where(here, keys, -1))
+                    seen = np.where(levels > 0, _level_count(levels) - DISCOUNT, 0) / np.append(m["count"], 1)[before]
+                    terms = np.where(here, np.log10(np.minimum(seen + left * single, 1.0)), 0.0)
+                    full += np.add.reduceat(terms, starts).tolist()
+                    if k == slices - 1:
+                        ends = np.append(starts, len(tokens))
+                        n += np.diff(ends).tolist()
+                        base += np.add.reduceat(np.log10(single), starts).tolist()
+                        rare += [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+                full = pa.array(batch.column("full").to_numpy() + np.array(full, dtype=np.float64))
+                if k < slices - 1:
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), full], ["doc_id", "text", "full"])
+                else:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(base, pa.float64()), full,
+                         pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "base", "full", "rare"])
+        return run
+
+    scored = docs.select("doc_id", "text", F.lit(0.0).alias("full"))
+    for k in range(slices):
+        table = context.broadcast(_filter_slice(pairs, k, slices) if pairs is not None else np.zeros(1, dtype=np.uint64))
+        if k < slices - 1:
+            scored = stored(scored.mapInArrow(add_slice(k, table), "doc_id long, text string, full double"), "scored-slice")
+            table.unpersist()
+    scored = scored.mapInArrow(add_slice(slices - 1, table), "doc_id long, n_tokens long, base double, full double, rare array<long>")
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
     room = model["total"] + 0.5 * (model["distinct"] + 1)
     rare = (scored.select("_row", F.explode("rare").alias("token")).join(counts, "token", "left").groupBy("_row")
