@@ -1,11 +1,12 @@
 """Collocations: phrases whose words stand together more often than chance, by dynamic itemset counting.
 
 The texts lie in shards that are scanned in a cycle. Words are counted from
-the start. A longer phrase joins as soon as both its subphrases (without its
-last and without its first word) are known to be frequent, whatever its length
-and wherever in the cycle that happens, and it leaves when it has seen each
-shard once. So lengths are counted side by side, and no scan lists phrases that
-cannot be frequent.
+the start. A longer phrase joins after the scan in which both its subphrases
+(without its last and without its first word) have become frequent, and it
+leaves when it has seen each shard once. Common phrases reach the threshold
+within a few megabytes and let longer ones in at once, rare ones at the end of
+their cycle. So lengths are counted side by side, and no scan lists phrases
+that cannot be frequent.
 
 What is known to be frequent goes to the tasks as a table of fixed size, in
 which phrases share places by hash. A phrase that shares the place of a frequent
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletshare.llm.common import read_table, stored
-from walletshare.llm.text_arrays import scramble
+from walletshare.llm.text_arrays import hash_words, scramble
 
 MIN_COUNT = 10
 MAX_WORDS = 3
@@ -37,57 +38,51 @@ SHARDS = 4
 #: Places of the table of frequent phrases.
 SLOTS = 1 << 24
 NEVER = 255
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 22
 UNKNOWN_LANGUAGE = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-#: What each byte is: 0 in a word, 1 between words, 2 between pieces of text. A-Z become a-z.
-_KIND = np.zeros(256, dtype=np.uint8)
-_KIND[[0x20, 0x09]] = 1
-_KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Value of each byte in a word, 0 between words; and the bytes that end a piece of text. A-Z count as a-z.
+_VALUE = np.arange(1, 257, dtype=np.uint64)
+_VALUE[65:91] += np.uint64(32)
+_BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
+_VALUE[[0x20, 0x09, *_BREAKS]] = 0
+_IS_BREAK = np.isin(np.arange(256), _BREAKS)
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Distinct words of some texts, the word at each place, and the piece each place lies in."""
+def _chunks(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct words of some texts and their hashes, the word at each place, and the piece each place lies in."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
-        part = _LOWER[data[bounds[first] : bounds[last]]]
-        kind = _KIND[part]
-        begins = np.unique(bounds[first:last] - bounds[first])
-        inside = np.concatenate([[False], kind == 0, [False]])
-        starts = np.union1d(np.flatnonzero(inside[1:] & ~inside[:-1]), begins[inside[begins + 1]])
-        stops = np.union1d(np.flatnonzero(inside[:-1] & ~inside[1:]), begins[(begins > 0) & inside[begins]])
+        part = data[bounds[first] : bounds[last]]
+        begins = bounds[first:last] - bounds[first]
+        begins = begins[begins < len(part)]
+        value = _VALUE[part]
+        inside, edge = value != 0, _IS_BREAK[part]
+        edge[begins] = True
+        starts = np.flatnonzero(inside & (np.append(True, ~inside[:-1]) | (edge & inside)))
+        hashes, at, words = np.unique(hash_words(value, starts), return_index=True, return_inverse=True)
+        stops = np.flatnonzero(inside & np.append(~inside[1:] | edge[1:], True)) + 1
         raw = part.tobytes()
-        numbers: dict[bytes, int] = {}
-        words = np.fromiter((numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(starts.tolist(), stops.tolist())), np.int64, len(starts))
-        edges = np.union1d(begins, np.flatnonzero(kind == 2))
-        yield pa.array(list(numbers), pa.binary()).cast(pa.string()), words, np.searchsorted(edges, starts, "right")
+        distinct = [raw[a:b].lower() for a, b in zip(starts[at].tolist(), stops[at].tolist())]
+        yield pa.array(distinct, pa.binary()).cast(pa.string()), hashes, words, np.searchsorted(np.flatnonzero(edge), starts, "right")
         first = last
 
 
-def _word_keys(words: pa.Array, lang: str) -> np.ndarray:
-    """A number for each word of a language, equal wherever it is computed."""
-    seed = xxhash.xxh3_64_intdigest(lang)
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
-
-
 def _scan(sent, step: int, shards: int, max_words: int) -> Callable:
     """Count the phrases that are active in a step, with the step they started in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = sent.value
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                for words, word, piece in _chunks(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
-                    yield from _count(words, word, piece, lang, since)
+                for chunk in _chunks(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
+                    yield from count(*chunk, lang, sent.value)
 
-    def _count(words: pa.Array, word: np.ndarray, piece: np.ndarray, lang: str, since: np.ndarray) -> Iterator[pa.RecordBatch]:
-        key = _word_keys(words, lang)[word]  # of the phrase that starts at each place
+    def count(words: pa.Array, hashes: np.ndarray, word: np.ndarray, piece: np.ndarray, lang: str, since: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key = scramble(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))[word]  # of the phrase that starts at each place
         number = word  # equal for equal phrases
         start = np.zeros(len(word), dtype=np.int64)
         for length in range(1, max_words + 1):
@@ -103,14 +98,14 @@ def _scan(sent, step: int, shards: int, max_words: int) -> Callable:
                     number = np.unique(number, return_inverse=True)[1]
                 number = number[:-1] * len(words) + word[length - 1 :]
             active = np.flatnonzero((start <= step) & (step < start + shards))
-            _, at, count = np.unique(number[active], return_index=True, return_counts=True)
+            _, at, n_found = np.unique(number[active], return_index=True, return_counts=True)
             at = active[at]
             parts = [words.take(pa.array(word[at + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
             slot = (key[at] % np.uint64(len(since))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(at), pa.string()), pa.array(np.full(len(at), length, np.int32)), phrase, pa.array(slot),
-                 pa.array(start[at].astype(np.int32)), pa.array(count)], ["lang", "length", "phrase", "slot", "start", "n"])
+                 pa.array(start[at].astype(np.int32)), pa.array(n_found)], ["lang", "length", "phrase", "slot", "start", "n"])
     return run
 
 
@@ -142,7 +137,7 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         sent = context.broadcast(since)
         shard = texts.filter(F.col("shard") == step % shards).select("lang", "text")
         found = shard.mapInArrow(_scan(sent, step, shards, max_words), "lang string, length int, phrase string, slot int, start int, n long")
-        scans.append(stored(found.groupBy(*names, "start").agg(F.sum("n").alias("n")), "phrase-scan", partition_by="start"))
+        scans.append(stored(found, "phrase-scan", partition_by="start"))
         frequent = scans[-1].filter(F.col("n") >= min_count).select(*names)
         begun = step - shards + 1  # phrases that started then have seen every shard
         if begun >= 0:

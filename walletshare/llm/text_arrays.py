@@ -43,6 +43,14 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def hash_words(value: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each word from the values of its bytes; ``value`` is 0 between words, which begin at ``starts``."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    sums = np.add.reduceat(value * _power_table(_MULTIPLIER, len(value))[: len(value)], starts)
+    return scramble(sums * _power_table(_INVERSE, len(value))[starts])
+
+
 class Words(NamedTuple):
     """Words of the texts ``first`` to ``first + len(ends) - 2``: text k has ``hashes[ends[k]:ends[k + 1]]``."""
 
@@ -66,10 +74,5 @@ def word_hashes(texts: pa.Array) -> Iterator[Words]:
         inner = edges[:-1][edges[:-1] < len(value)]
         begins[inner] = value[inner] != 0
         starts = np.flatnonzero(begins)
-        if len(starts):
-            sums = np.add.reduceat(value * _power_table(_MULTIPLIER, len(value))[: len(value)], starts)
-            hashes = scramble(sums * _power_table(_INVERSE, len(value))[starts])
-        else:
-            hashes = np.zeros(0, dtype=np.uint64)
-        yield Words(first, hashes, np.searchsorted(starts, edges))
+        yield Words(first, hash_words(value, starts), np.searchsorted(starts, edges))
         first = last
