@@ -130,14 +130,14 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     context, names = docs.sparkSession.sparkContext, ["lang", "length", "phrase", "slot"]
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text",
                         (F.monotonically_increasing_id() % shards).alias("shard")).filter("text != ''")
-    texts = stored(texts, "shards", partition_by="shard")
+    texts = stored(texts, "shards", partitionBy="shard", compression="zstd")
     since = np.full(SLOTS, NEVER, dtype=np.uint8)
     scans, complete, step, last = [], [], 0, shards - 1
     while step <= last:
         sent = context.broadcast(since)
         shard = texts.filter(F.col("shard") == step % shards).select("lang", "text")
         found = shard.mapInArrow(_scan(sent, step, shards, max_words), "lang string, length int, phrase string, slot int, start int, n long")
-        scans.append(stored(found, "phrase-scan", partition_by="start"))
+        scans.append(stored(found, "phrase-scan", partitionBy="start", compression="zstd"))
         frequent = scans[-1].filter(F.col("n") >= min_count).select(*names)
         begun = step - shards + 1  # phrases that started then have seen every shard
         if begun >= 0:

@@ -28,14 +28,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, kind: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh shared folder, one below for each value of ``partition_by``, and read it back.
+def stored(df: DataFrame, kind: str, **how: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back; ``how`` goes to the Parquet writer.
 
     This cuts the lineage, so a lost executor costs a reread instead of the
     work before it, and several readers share one computation.
     """
     path = f"{checkpoint_root(df.sparkSession)}/walletshare/llm/{kind}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, **how)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
