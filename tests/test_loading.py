@@ -133,6 +133,17 @@ def test_interrupted_load_is_invisible_then_completed(spark, tables_dir, tmp_pat
     assert a == b and len(a) > 0
 
 
+def test_first_load_that_stopped_while_writing_leaves_an_empty_table(spark, tables_dir, tmp_path):
+    store = loading.ServingStore(str(tmp_path / "serving"))
+    os.makedirs(f"{store.rows}/_temporary")
+    assert loading.serving_table(spark, store).count() == 0
+    checks = {r.check: (r.observed, r.expected, r.passed) for r in loading.serving_table_checks(spark, store, expected_rows=7).collect()}
+    assert checks == {"row_count": (0, 7, False), "groups_not_n": (0, 0, True)}
+    loading.load_once(spark, read_input(spark, tables_dir, "staged_exports"), store)
+    checks = {r.check: r for r in loading.serving_table_checks(spark, store, n=5).collect()}
+    assert checks["row_count"].passed and not checks["groups_not_n"].passed
+
+
 def test_changed_file_loads_again_and_reordered_does_not(spark, tmp_path):
     header = ",".join(MART_COLUMNS)
     a = "CUST1,Springfield,Gold,26-35,2025-01,Fuel,3,10.50,20.00,0.525000,1"

@@ -5,13 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import category_list, holders, txns
+from tests.builders import CATEGORIES, category_list, holders, txns
 from tests.compare import assert_same
 from walletshare import jobs
 from walletshare.operators.setops import bag_diff
-from walletshare.plans import pipeline, reference_sql as R
+from walletshare.plans import pipeline, publishing, reference_sql as R, validation
 from walletshare.schema import MART_COLUMNS
-from walletshare.sources import landing
+from walletshare.sources import landing, store
 from walletshare.sources.csv_export import ExportCountMismatch, as_text, export_csv, read_export
 
 
@@ -72,7 +72,7 @@ def test_full_run_is_restart_safe_and_loads_once(spark, tmp_path):
     feeds = pipeline.feed_paths(folder)
     cats = ["Groceries", "Fuel", "Dining", "Travel", "Electronics", "Apparel", "Utilities", "Health"]
     first = pipeline.run_all(spark, feeds, ws, cats)
-    assert first.publish.published
+    assert first.publish.status == "LOADED"
     served = pipeline.serving_rows(spark, ws).count()
     assert served == 3
     counts = {r.layer: r.rows for r in pipeline.layer_row_counts(spark, ws).collect()}
@@ -85,9 +85,7 @@ def test_full_run_is_restart_safe_and_loads_once(spark, tmp_path):
     second = pipeline.run_all(spark, feeds, ws, cats)
     assert sorted(map(tuple, second.answers["monthly_dominant_category"].collect())) == answers
     assert pipeline.serving_rows(spark, ws).count() == served
-    assert second.publish.load is not None
-    statuses = {r.status for r in second.publish.load.plan.collect()}
-    assert statuses == {"SKIPPED"}
+    assert second.publish.status == "SKIPPED"
 
 
 def test_failed_check_blocks_publishing_only(spark, tmp_path):
@@ -96,7 +94,7 @@ def test_failed_check_blocks_publishing_only(spark, tmp_path):
     ws = pipeline.Workspace(str(tmp_path / "ws"))
     cats = ["Groceries", "Fuel", "Dining", "Travel", "Electronics", "Apparel", "Utilities", "Health"]
     result = pipeline.run_all(spark, pipeline.feed_paths(folder), ws, cats)
-    assert not result.publish.published and result.publish.failed_checks == ["share_sum"]
+    assert (result.publish.status, result.publish.failed_checks, result.publish.failed_columns) == ("BLOCKED", ["share_sum"], ["spend_share"])
     assert pipeline.serving_rows(spark, ws).count() == 0
     # Customer-months: (C1, 2025-01), (C2, 2025-02) and the zero-total (C2, 2025-03).
     assert result.answers["monthly_dominant_category"].count() == 3
@@ -142,12 +140,55 @@ def test_mart_that_breaks_the_contract_is_not_exported(spark, tmp_path):
     ws = pipeline.Workspace(str(tmp_path / "ws"))
     cats = ["Groceries", "Fuel", "Dining", "Travel", "Electronics", "Apparel", "Utilities", "Health"]
     pipeline.run_all(spark, pipeline.feed_paths(folder), ws, cats)
-    broken = pipeline.read_table(spark, ws.mart).withColumn("city", F.lit(None).cast("string"))
+    mart = pipeline.read_table(spark, ws.mart)
     other = pipeline.Workspace(str(tmp_path / "other"))
-    pipeline.write_table(broken, other.mart)
-    result = pipeline.publish(spark, other, [])
-    assert not result.published and result.failed_checks == ["city: null"]
-    assert not os.path.exists(other.exports)
+    # A made-up city with a line break: the export quotes it, and it is served whole.
+    pipeline.write_table(mart.withColumn("city", F.lit('Port "Old",\nNorth')), other.mart)
+    assert pipeline.publish(spark, other, []).status == "LOADED"
+    assert {r.city for r in pipeline.serving_rows(spark, other).collect()} == {'Port "Old",\nNorth'}
+    pipeline.write_table(mart.withColumn("city", F.lit(None).cast("string")), other.mart)
+    result = pipeline.publish(spark, other, ["one_dominant"])
+    assert (result.status, result.failed_checks, result.failed_columns, result.rows_served) == ("BLOCKED", ["one_dominant"], ["city"], mart.count())
+    assert {r.city for r in pipeline.serving_rows(spark, other).collect()} == {'Port "Old",\nNorth'}
+    # A changed mart takes the place of all served rows.
+    pipeline.write_table(mart.limit(1), other.mart)
+    assert pipeline.publish(spark, other, []).status == "LOADED" and pipeline.serving_rows(spark, other).count() == 1
+    assert [r.status for r in publishing.read_record(spark, other.published).collect()] == ["LOADED", "BLOCKED", "LOADED"]
+
+
+def test_table_stays_until_the_next_one_is_complete(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(store.NoSuchTable):
+        store.read_table(spark, path)
+    store.write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        store.write_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")), path)
+    spark.range(5).limit(2).write.parquet(store.new_version(path))  # complete, but not yet the current one
+    assert store.read_table(spark, path).count() == 3
+    store.write_table(store.read_table(spark, path).filter("id > 0"), path)
+    assert store.read_table(spark, path).count() == 2
+
+
+def test_every_check_finds_its_own_fault(spark, tmp_path):
+    folder = _tables(spark, str(tmp_path / "t"), ROWS, ["C1", "C2"])
+    ws = pipeline.Workspace(str(tmp_path / "ws"))
+    pipeline.run_all(spark, pipeline.feed_paths(folder), ws, CATEGORIES)
+    layers = {"customers": pipeline.read_table(spark, ws.clean_customers), "raw": pipeline.read_table(spark, ws.raw_transactions),
+              "accepted": pipeline.accepted(spark, ws), "rejects": pipeline.rejects(spark, ws), "mart": pipeline.read_table(spark, ws.mart)}
+    failed = lambda **changed: {r.check for r in validation.validation_report(**(layers | changed), categories=CATEGORIES).collect() if not r.passed}
+    set_to = lambda layer, column, value: layers[layer].withColumn(column, F.expr(value).cast(layers[layer].schema[column].dataType))
+    assert failed() == set()
+    assert failed(customers=layers["customers"].unionAll(layers["customers"])) == {"customer_key_unique"}
+    assert failed(accepted=set_to("accepted", "txn_id", "'T1'")) == {"accepted_key_unique"}
+    assert failed(raw=layers["raw"].filter("txn_id is null or txn_id != 'T1'")) == {"funnel_balances"}
+    assert failed(rejects=set_to("rejects", "reason", "'other'")) == {"reasons_known"}
+    assert failed(accepted=set_to("accepted", "merchant_category", "'Toys'")) == {"categories_canonical"}
+    assert failed(mart=set_to("mart", "txns", "txns + 1")) == {"mart_txns_conserved"}
+    assert failed(mart=set_to("mart", "spend", "spend + 1")) == {"mart_spend_conserved"}
+    assert failed(mart=set_to("mart", "is_dominant", "0")) == {"one_dominant"}
+    assert failed(mart=set_to("mart", "spend_share", "spend_share / 2")) == {"share_sum"}
+    domain = validation.category_domain_check(set_to("accepted", "merchant_category", "'Toys'"), CATEGORIES)
+    assert not all(r.passed for r in domain.collect())
 
 
 def test_csv_feed_keeps_quotes_commas_and_line_breaks(spark, tmp_path):

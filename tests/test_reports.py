@@ -64,5 +64,5 @@ def test_publish_attempts_are_all_or_nothing(spark, tmp_path):
     assert [r.export_path is not None for r in report] == [r.status == "LOADED" for r in report]
     text = [F.col(c).cast("double").alias(c) if c in MART_COLUMNS[6:] else F.col(c) for c in MART_COLUMNS]
     assert bag_diff(versions[5].select(*text), publishing.served_rows(spark, str(tmp_path)).select(*text)).count() == 0
-    fifth = spark.read.parquet(f"{tmp_path}/served/{int(report[4].offered_at.timestamp()) * 10**6}")
+    fifth = spark.read.parquet(publishing.read_record(spark, str(tmp_path)).collect()[4].served_path)
     assert {r.city for r in fifth.collect()} == {'Port "Old",\nNorth'}

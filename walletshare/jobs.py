@@ -347,13 +347,13 @@ def _cleaned(spark: SparkSession, tables_dir: str, kind: str) -> tuple[pipeline.
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store accepted transactions and the quarantine; returns the accepted table."""
     ws, _ = _cleaned(spark, tables_dir, "clean-transactions")
-    return read_table(spark, ws.accepted)
+    return pipeline.accepted(spark, ws)
 
 
 def quarantine_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store accepted transactions and the quarantine; returns the quarantine."""
     ws, _ = _cleaned(spark, tables_dir, "quarantine-transactions")
-    return read_table(spark, ws.rejects)
+    return pipeline.rejects(spark, ws)
 
 
 def _with_mart(spark: SparkSession, tables_dir: str, kind: str) -> tuple[pipeline.Workspace, list[str]]:
@@ -368,6 +368,16 @@ def build_spend_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, ws.mart)
 
 
+def csv_feed_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction files as delivered, in comma-separated text, to the stored spend mart; malformed files are refused whole."""
+    ws = _workspace(spark, "csv-feed")
+    pipeline.land_customers(spark, pipeline.feed_paths(tables_dir), ws)
+    pipeline.land_transaction_files(read_input(spark, tables_dir, "txn_files"), ws)
+    pipeline.clean_customers(spark, ws)
+    pipeline.clean_transactions(spark, ws, Layers(spark, tables_dir).categories)
+    return pipeline.build_mart(spark, ws)
+
+
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of every stored layer after a run up to the mart."""
     ws, _ = _with_mart(spark, tables_dir, "layer-counts")
@@ -386,7 +396,7 @@ def expected_counts_check(spark: SparkSession, tables_dir: str, expected: dict[s
     ws, categories = _with_mart(spark, tables_dir, "expected-counts")
     layers = Layers(spark, tables_dir)
     return validation.expected_counts_check(
-        layers.cardholders, layers.raw, read_table(spark, ws.accepted), read_table(spark, ws.mart), categories, expected)
+        layers.cardholders, layers.raw, pipeline.accepted(spark, ws), read_table(spark, ws.mart), categories, expected)
 
 
 def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,19 +502,4 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count against loaded lines, and customer-months without exactly four rows."""
     store, _ = _loaded(spark, tables_dir, "serving-checks")
-    table = loading.serving_table(spark, store)
-    expected = loading.read_ledger(spark, store).agg(F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("e"))
-    observed = table.agg(F.count(F.lit(1)).alias("o"))
-    groups = table.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.count_if(F.col("_n") != 4).alias("g")
-    )
-    row_count = observed.select(
-        F.lit("row_count").alias("check"), F.col("o").cast("long").alias("observed"),
-        expected.select("e").scalar().cast("long").alias("expected"),
-    )
-    group_check = groups.select(
-        F.lit("groups_not_n").alias("check"), F.col("g").cast("long").alias("observed"),
-        F.lit(0).cast("long").alias("expected"),
-    )
-    both = row_count.unionByName(group_check)
-    return both.withColumn("passed", F.col("observed") == F.col("expected"))
+    return loading.serving_table_checks(spark, store)

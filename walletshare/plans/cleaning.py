@@ -105,18 +105,23 @@ def classify_transactions(raw: DataFrame, cardholders: DataFrame) -> DataFrame:
     return verdicts.unionByName(missing)
 
 
-def accepted_transactions(classified: DataFrame, categories: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted fact table: one row per txn_id that passed every rule, and the columns of ``keep``.
-
-    Raises during execution if a normalised category is outside ``categories``.
-    """
+def canonical_category(categories: list[str]) -> Column:
+    """The normalised category; raises during execution if it is outside ``categories``."""
     normalised = title_case("merchant_category")
-    checked = F.when(normalised.isin(categories), normalised).otherwise(
+    return F.when(normalised.isin(categories), normalised).otherwise(
         F.raise_error(F.concat(
             F.lit("merchant category outside the canonical list: "),
             F.coalesce(F.col("merchant_category"), F.lit("<null>")),
         ))
     )
+
+
+def accepted_transactions(classified: DataFrame, categories: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted fact table: one row per txn_id that passed every rule, and the columns of ``keep``.
+
+    Raises during execution if a normalised category is outside ``categories``.
+    """
+    checked = canonical_category(categories)
     return classified.filter(F.col("reason").isNull()).select(
         "txn_id", "customer_id", "txn_date", "merchant_id",
         checked.alias("merchant_category"),
@@ -134,6 +139,35 @@ def rejected_transactions(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*TXN_COLUMNS, "reason")
 
 
+def transactions_by_outcome(classified: DataFrame, categories: list[str]) -> DataFrame:
+    """Accepted and rejected rows as one table, to be written once and split by ``outcome``.
+
+    ``accepted_part`` and ``rejected_part`` read it back. Raises during
+    execution if an accepted category is outside ``categories``.
+    """
+    passed = F.col("reason").isNull()
+    return classified.select(
+        "txn_id", "customer_id", "txn_date", "merchant_id",
+        F.when(passed, canonical_category(categories)).alias("merchant_category"),
+        F.col("merchant_category").alias("merchant_category_raw"),
+        F.when(passed, F.col("amount_value")).alias("amount"),
+        F.when(~passed, F.col("amount")).alias("amount_raw"),
+        "reason", F.when(passed, "accepted").otherwise("rejected").alias("outcome"),
+    )
+
+
+def accepted_part(by_outcome: DataFrame) -> DataFrame:
+    """The accepted fact table, as ``accepted_transactions`` defines it."""
+    return by_outcome.filter("outcome = 'accepted'").drop("amount_raw", "reason", "outcome")
+
+
+def rejected_part(by_outcome: DataFrame) -> DataFrame:
+    """The quarantine, as ``rejected_transactions`` defines it."""
+    return by_outcome.filter("outcome = 'rejected'").select(
+        "txn_id", "customer_id", "txn_date", "merchant_id", F.col("merchant_category_raw").alias("merchant_category"),
+        F.col("amount_raw").alias("amount"), "reason")
+
+
 def cleaning_funnel(classified: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """One row of counts through cleaning; raw_rows equals the sum of the other six.
 

@@ -2,28 +2,24 @@
 
 Each stage reads only what earlier stages stored and replaces its own
 outputs, so a run stopped at any point and restarted from the start ends
-with the same tables; the serving load is ledgered, so a rerun appends
+with the same tables; publishing attempts are recorded, so a rerun loads
 nothing twice. Stored layers live in a ``Workspace`` folder, which on a
 cluster must be shared storage (see ``session.checkpoint_root``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from walletshare.plans import cleaning, mart as mart_plan, questions, validation
-from walletshare.schema import CUSTOMER_COLUMNS, MART_COLUMNS, TXN_COLUMNS
+from walletshare.plans import cleaning, mart as mart_plan, publishing, questions, validation
+from walletshare.schema import CUSTOMER_COLUMNS, REJECT_REASONS, TXN_COLUMNS
 from walletshare.session import run_concurrently
-from walletshare.sources import landing
-from walletshare.sources.csv_export import export_csv
-from walletshare.sources.loading import LoadRun, ServingStore, load_once, serving_table
-from walletshare.sources.staged import field_problem
+from walletshare.sources import delivered, landing
 from walletshare.sources.store import read_table, write_table
+from walletshare.sources.tables import spread_small_scan
 
 
 class DuplicateCustomerKey(RuntimeError):
@@ -60,12 +56,13 @@ class Workspace:
         return self.path("clean_customers")
 
     @property
-    def accepted(self) -> str:
-        return self.path("accepted_transactions")
+    def refused_files(self) -> str:
+        return self.path("refused_files")
 
     @property
-    def rejects(self) -> str:
-        return self.path("rejected_transactions")
+    def clean_transactions(self) -> str:
+        """Accepted and rejected transactions, split by outcome; ``accepted`` and ``rejects`` read them."""
+        return self.path("clean_transactions")
 
     @property
     def mart(self) -> str:
@@ -80,8 +77,9 @@ class Workspace:
         return self.path("exports")
 
     @property
-    def serving(self) -> ServingStore:
-        return ServingStore(self.path("serving"))
+    def published(self) -> str:
+        """The serving table, its exports and the record of all attempts."""
+        return self.path("published")
 
     def answer(self, name: str) -> str:
         return self.path(f"answers/{name}")
@@ -117,6 +115,13 @@ def land_transactions(spark: SparkSession, feeds: FeedPaths, ws: Workspace) -> D
     return landed
 
 
+def land_transaction_files(files: DataFrame, ws: Workspace) -> DataFrame:
+    """Land transaction files given as whole texts (file_name, content); malformed ones are refused and listed with the reason."""
+    read = delivered.read_files(spread_small_scan(files.select("file_name", "content")), TXN_COLUMNS)
+    write_table(delivered.refused_files(read), ws.refused_files)
+    return landing.land(delivered.taken_rows(read, TXN_COLUMNS), TXN_COLUMNS, F.col("file_name"), ws.raw_transactions)
+
+
 def land_customers(spark: SparkSession, feeds: FeedPaths, ws: Workspace) -> DataFrame:
     """Land the customer master: four text fields, the file read, ingestion time, fingerprint."""
     if feeds.fmt == "csv":
@@ -150,37 +155,41 @@ def clean_customers(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, ws: Workspace, categories: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Store the accepted and rejected tables, both derived from one verdict pass.
+    """Store accepted and rejected transactions in one write, split by outcome.
 
-    The verdicts are computed once and kept (memory, spilling to disk) while
-    both tables are written and the funnel is counted, so deduplication and
-    the customer lookup run once. A lost executor only means its cached
-    blocks are recomputed. Fails on a category outside ``categories`` or an
-    unbalanced funnel.
+    The verdicts are computed once, and the funnel is counted while they are
+    written. Fails on a category outside ``categories`` or an unbalanced funnel.
     """
-    raw = read_table(spark, ws.raw_transactions).select(*TXN_COLUMNS)
-    customers = read_table(spark, ws.clean_customers)
-    classified = cleaning.classify_transactions(raw, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(cleaning.accepted_transactions(classified, categories), ws.accepted)
-        write_table(cleaning.rejected_transactions(classified), ws.rejects)
-        funnel = cleaning.cleaning_funnel(classified, raw).first()
-    finally:
-        classified.unpersist()
-    parts = sum(funnel[c] for c in ("missing_key", "duplicates_dropped", "unknown_customer",
-                                     "unparseable_amount", "unparseable_date", "accepted"))
-    if funnel["raw_rows"] != parts:
-        raise FunnelImbalance(f"raw rows {funnel['raw_rows']} but parts add up to {parts}")
-    return read_table(spark, ws.accepted), read_table(spark, ws.rejects)
+    raw = read_table(spark, ws.raw_transactions)
+    classified = cleaning.classify_transactions(raw, read_table(spark, ws.clean_customers))
+    seen = Observation("outcomes")
+    by_outcome = cleaning.transactions_by_outcome(classified, categories).observe(
+        seen, F.count_if(F.col("txn_id").isNotNull()).alias("survivors"), F.count_if(F.col("outcome") == "accepted").alias("accepted"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS])
+    write_table(by_outcome, ws.clean_transactions, partition_by=("outcome",))
+    n, (raw_rows, keyed) = seen.get, raw.agg(F.count(F.lit(1)), F.count("txn_id")).first()
+    parts = keyed - n["survivors"] + n["accepted"] + sum(n[reason] for reason in REJECT_REASONS)
+    if raw_rows != parts:
+        raise FunnelImbalance(f"raw rows {raw_rows} but parts add up to {parts}")
+    return accepted(spark, ws), rejects(spark, ws)
+
+
+def accepted(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The stored accepted transactions."""
+    return cleaning.accepted_part(read_table(spark, ws.clean_transactions))
+
+
+def rejects(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The stored quarantine."""
+    return cleaning.rejected_part(read_table(spark, ws.clean_transactions))
 
 
 # --- mart -------------------------------------------------------------------------
 
 def build_mart(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Store the spend mart; fail when a customer-month lacks exactly one dominant row."""
-    accepted = read_table(spark, ws.accepted)
     customers = read_table(spark, ws.clean_customers)
-    write_table(mart_plan.build_mart(accepted, customers), ws.mart)
+    write_table(mart_plan.build_mart(accepted(spark, ws), customers), ws.mart)
     stored = read_table(spark, ws.mart)
     violations = validation.dominant_flag_violations(stored).count()
     if violations:
@@ -199,8 +208,8 @@ def validate_layers(spark: SparkSession, ws: Workspace, categories: list[str]) -
     report = validation.validation_report(
         customers=read_table(spark, ws.clean_customers),
         raw=read_table(spark, ws.raw_transactions),
-        accepted=read_table(spark, ws.accepted),
-        rejects=read_table(spark, ws.rejects),
+        accepted=accepted(spark, ws),
+        rejects=rejects(spark, ws),
         mart=read_table(spark, ws.mart),
         categories=categories,
     )
@@ -210,57 +219,12 @@ def validate_layers(spark: SparkSession, ws: Workspace, categories: list[str]) -
     return stored, failed
 
 
-@dataclass
-class PublishResult:
-    """Outcome of publishing: the export folder and load run, or why nothing was published."""
-
-    published: bool
-    failed_checks: list[str] = field(default_factory=list)
-    export_folder: str | None = None
-    load: LoadRun | None = None
-
-
-def staged_lines_of_export(spark: SparkSession, folder: str, file_name: str = "mart_export.csv") -> DataFrame:
-    """An exported CSV file as staged lines (file_name, staged_at, line_no, line).
-
-    The header line gets line number 1; data lines get unique larger numbers
-    (their order does not matter to the load, which compares bags of lines).
-    """
-    header = ",".join(MART_COLUMNS)
-    lines = spark.read.text(f"{folder}/{file_name}")
-    # One fixed staging time: every query over these lines must see the same copy.
-    staged_at = datetime.now(timezone.utc)
-    return lines.select(
-        F.lit(file_name).alias("file_name"),
-        F.lit(staged_at).cast("timestamp").alias("staged_at"),
-        F.when(F.col("value") == header, F.lit(1).cast("long"))
-        .otherwise(F.monotonically_increasing_id() + 2).alias("line_no"),
-        F.col("value").alias("line"),
-    )
-
-
-def contract_problems(mart: DataFrame) -> list[str]:
-    """What keeps the serving table from taking this mart, as 'column: problem', found in one pass."""
-    found = mart.select(*[F.collect_set(field_problem(c, F.col(c).cast("string"))).alias(c) for c in MART_COLUMNS]).first()
-    return [f"{c}: {problem}" for c in MART_COLUMNS for problem in sorted(found[c])]
-
-
-def publish(spark: SparkSession, ws: Workspace, failed_checks: list[str]) -> PublishResult:
-    """Export the stored mart and load it once into the serving table, or do neither and say why.
-
-    Nothing is exported if a check failed or the serving table would refuse a row.
-    """
-    mart = read_table(spark, ws.mart).select(*MART_COLUMNS)
-    reasons = list(failed_checks) or contract_problems(mart)
-    if reasons:
-        return PublishResult(published=False, failed_checks=reasons)
-    folder = export_csv(mart, ws.exports, expected_rows=mart.count())
-    staged = staged_lines_of_export(spark, folder)
-    run = load_once(spark, staged, ws.serving)
-    return PublishResult(published=True, export_folder=folder, load=run)
+def publish(spark: SparkSession, ws: Workspace, failed_checks: list[str]) -> Row:
+    """Export the stored mart and serve its rows, or do neither; returns the attempt as recorded, with what failed."""
+    return publishing.publish_mart(read_table(spark, ws.mart), ws.published, failed_checks)
 
 
-def publish_mart(spark: SparkSession, ws: Workspace, categories: list[str]) -> PublishResult:
+def publish_mart(spark: SparkSession, ws: Workspace, categories: list[str]) -> Row:
     """Validation gate, then export and load; nothing is exported or loaded on failure."""
     _, failed = validate_layers(spark, ws, categories)
     return publish(spark, ws, failed)
@@ -293,7 +257,7 @@ class RunResult:
 
     workspace: Workspace
     report: DataFrame
-    publish: PublishResult
+    publish: Row
     answers: dict[str, DataFrame]
 
 
@@ -302,7 +266,7 @@ def run_all(spark: SparkSession, feeds: FeedPaths, ws: Workspace, categories: li
 
     Errors in landing, cleaning or the mart stop the run. A failed check
     blocks only export and load; the questions are still answered, and the
-    result says which checks blocked publishing.
+    recorded attempt says what blocked publishing.
     """
     land_feeds(spark, feeds, ws)
     clean_customers(spark, ws)
@@ -320,11 +284,12 @@ def layer_row_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
         "raw_customers": read_table(spark, ws.raw_customers),
         "raw_transactions": read_table(spark, ws.raw_transactions),
         "clean_customers": read_table(spark, ws.clean_customers),
-        "accepted_transactions": read_table(spark, ws.accepted),
-        "rejected_transactions": read_table(spark, ws.rejects),
+        "accepted_transactions": accepted(spark, ws),
+        "rejected_transactions": rejects(spark, ws),
         "mart": read_table(spark, ws.mart),
     })
 
 
 def serving_rows(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return serving_table(spark, ws.serving)
+    """The serving table as the last publishing attempt left it."""
+    return publishing.served_rows(spark, ws.published)

@@ -2,21 +2,25 @@
 
 A version is exported and served only if it passes the mart checks and fits
 the serving contract. Served rows live in a folder of their own per version,
-and the stored record names the folder to read. The record is written last,
-so readers see the old rows or the new ones, never a mixture.
+and the stored record of attempts names the folder to read. An attempt is
+recorded last, so readers see the old rows or the new ones, never a mixture.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from walletshare.schema import MART_COLUMNS, SERVING_CONTRACT, ServingContract
 from walletshare.sources.csv_export import export_csv, read_export
 from walletshare.sources.staged import typed_row
+from walletshare.sources.store import current_version, read_table, write_table
 
 RECORD = ("offered_at timestamp, status string, failed_checks array<string>, failed_columns array<string>, "
-          "rows_offered bigint, rows_served bigint, export_path string, served_path string")
+          "rows_offered bigint, rows_served bigint, export_path string, served_path string, served_digest string")
 
 
 def _names(failed: dict[str, Column]) -> Column:
@@ -43,35 +47,63 @@ def judge_versions(versions: DataFrame, contract: ServingContract = SERVING_CONT
     return by_rows.join(months.groupBy("offered_at").agg(_names(checks).alias("failed_checks")), "offered_at")
 
 
+def read_record(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt recorded under ``root``, the oldest first."""
+    if current_version(spark, root) is None:
+        return spark.createDataFrame([], RECORD)
+    return read_table(spark, root).orderBy("offered_at")
+
+
+def offer(mart: DataFrame, root: str, judged: Row, failed_checks: list[str] | None = None) -> Row:
+    """Offer one mart, judged by ``judge_versions``, to the serving table under ``root``; returns the attempt as recorded.
+
+    BLOCKED if a check or column failed, SKIPPED if the same rows are served
+    already, else LOADED: the mart is exported, and the rows of that file
+    replace all served rows. ``failed_checks`` stands in for the judged ones.
+    """
+    spark, record = mart.sparkSession, read_record(mart.sparkSession, root)
+    last = record.orderBy(F.desc("offered_at")).first()
+    rows_served, export_path, served_path, served = (last.rows_served, None, last.served_path, last.served_digest) if last else (0, None, None, None)
+    checks = judged.failed_checks if failed_checks is None else sorted(failed_checks)
+    digest = f"{judged.rows_offered} {judged.digest_1} {judged.digest_2}"
+    status = "BLOCKED" if checks or judged.failed_columns else "SKIPPED" if digest == served else "LOADED"
+    if status == "LOADED":
+        export_path = export_csv(mart.select(*MART_COLUMNS), f"{root}/exports", expected_rows=judged.rows_offered)
+        write_table(read_export(spark, export_path, MART_COLUMNS).select(*typed_row()), f"{root}/served")
+        served_path, served = current_version(spark, f"{root}/served"), digest
+        rows_served = spark.read.parquet(served_path).count()
+    outcome = (judged["at"], status, checks, judged.failed_columns, judged.rows_offered, rows_served, export_path, served_path, served)
+    attempt = spark.createDataFrame([outcome], RECORD.replace("offered_at timestamp", "offered_at bigint"))
+    attempt = attempt.withColumn("offered_at", F.timestamp_micros("offered_at"))
+    write_table(record.unionByName(attempt).coalesce(1), root)
+    return attempt.first()
+
+
+def _judged(versions: DataFrame) -> list[Row]:
+    return judge_versions(versions).withColumn("at", F.unix_micros("offered_at")).drop("offered_at").orderBy("at").collect()
+
+
 def publish_versions(versions: DataFrame, root: str) -> DataFrame:
-    """Offer every version (mart rows with ``offered_at``) in turn to a new serving table under ``root``.
+    """Offer every version (mart rows with ``offered_at``) in turn to the serving table under ``root``.
 
-    Returns the stored record, one row per attempt: BLOCKED if a check or
-    column failed, SKIPPED if the same rows are served already, else LOADED.
-    All versions are judged in one pass; the loop below runs once per attempt.
+    Returns the record, one row per attempt. All versions are judged in one
+    pass; the loop below runs once per attempt.
     """
-    spark = versions.sparkSession
-    attempts = judge_versions(versions).withColumn("at", F.unix_micros("offered_at")).drop("offered_at").orderBy("at").collect()
-    digest, rows_served, served_path = (0, None, None), 0, None
-    for a in attempts:
-        status, export_path = "BLOCKED", None
-        if not a.failed_checks and not a.failed_columns:
-            offered = (a.rows_offered, a.digest_1, a.digest_2)
-            status = "SKIPPED" if offered == digest else "LOADED"
-        if status == "LOADED":
-            mart = versions.filter(F.unix_micros("offered_at") == a["at"]).select(*MART_COLUMNS)
-            export_path = export_csv(mart, f"{root}/exports", expected_rows=a.rows_offered)
-            served_path = f"{root}/served/{a['at']}"
-            read_export(spark, export_path, MART_COLUMNS).select(*typed_row()).write.parquet(served_path)
-            digest, rows_served = offered, spark.read.parquet(served_path).count()
-        outcome = (a["at"], status, a.failed_checks, a.failed_columns, a.rows_offered, rows_served, export_path, served_path)
-        record = spark.createDataFrame([outcome], RECORD.replace("offered_at timestamp", "offered_at bigint"))
-        record.withColumn("offered_at", F.timestamp_micros("offered_at")).coalesce(1).write.mode("append").parquet(f"{root}/record")
-    stored = spark.read.schema(RECORD).parquet(f"{root}/record") if attempts else spark.createDataFrame([], RECORD)
-    return stored.drop("served_path").orderBy("offered_at")
-
-
-def served_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    """The rows that the last recorded attempt left served; None before the first load."""
-    last = spark.read.schema(RECORD).parquet(f"{root}/record").orderBy(F.col("offered_at").desc()).first()
-    return spark.read.parquet(last.served_path) if last and last.served_path else None
+    for judged in _judged(versions):
+        offer(versions.filter(F.unix_micros("offered_at") == judged["at"]), root, judged)
+    return read_record(versions.sparkSession, root).drop("served_path", "served_digest")
+
+
+def publish_mart(mart: DataFrame, root: str, failed_checks: list[str]) -> Row:
+    """Offer a mart whose checks have been run; its columns are examined whatever they say."""
+    now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    judged = _judged(mart.select(*MART_COLUMNS, now.alias("offered_at")))
+    nothing = Row(at=time.time_ns() // 1000, rows_offered=0, failed_columns=[], failed_checks=[], digest_1=0, digest_2=0)
+    return offer(mart, root, judged[0] if judged else nothing, failed_checks)
+
+
+def served_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table: what the last recorded attempt left served, nothing before the first load."""
+    last = read_record(spark, root).orderBy(F.desc("offered_at")).first()
+    rows = spark.read.schema(SERVING_CONTRACT.row_type)
+    return rows.parquet(last.served_path) if last and last.served_path else spark.createDataFrame([], SERVING_CONTRACT.row_type)

@@ -12,21 +12,12 @@ TXN_COLUMNS = ("txn_id", "customer_id", "txn_date", "merchant_id", "merchant_cat
 #: Business fields of the customer master, in file order.
 CUSTOMER_COLUMNS = ("customer_id", "city", "card_type", "age_band")
 
-#: Delivery provenance carried by the transaction feed table.
-DELIVERY_COLUMNS = ("source_file", "received_at")
-
 #: Columns of the spend mart, in export order.
 MART_COLUMNS = (
     "customer_id", "city", "card_type", "age_band", "month", "merchant_category",
     "txns", "spend", "customer_month_spend", "spend_share", "is_dominant",
 )
 
-#: Columns of the accepted transaction table.
-ACCEPTED_COLUMNS = (
-    "txn_id", "customer_id", "txn_date", "merchant_id", "merchant_category",
-    "merchant_category_raw", "amount",
-)
-
 #: Reject reasons, in the order the cleaning rules apply them.
 REJECT_REASONS = ("missing_key", "unknown_customer", "unparseable_amount", "unparseable_date")
 
@@ -88,6 +79,11 @@ class ServingContract:
     def columns(self) -> tuple[str, ...]:
         return tuple(r.name for r in self.texts) + tuple(r.name for r in self.decimals)
 
+    @property
+    def row_type(self) -> T.StructType:
+        return T.StructType([T.StructField(r.name, T.StringType()) for r in self.texts]
+                            + [T.StructField(r.name, T.DecimalType(r.precision, r.scale)) for r in self.decimals])
+
 
 #: The serving table's contract: string lengths, then decimal precisions.
 SERVING_CONTRACT = ServingContract(

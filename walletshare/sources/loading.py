@@ -80,16 +80,27 @@ def read_ledger(spark: SparkSession, store: ServingStore) -> DataFrame:
 
 def serving_table(spark: SparkSession, store: ServingStore, contract: ServingContract = SERVING_CONTRACT) -> DataFrame:
     """The serving table as readers see it: rows of committed loads only."""
-    cols = list(contract.columns)
     if not _exists(spark, store.rows):
-        schema = T.StructType(
-            [T.StructField(r.name, T.StringType()) for r in contract.texts]
-            + [T.StructField(r.name, T.DecimalType(r.precision, r.scale)) for r in contract.decimals]
-        )
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], contract.row_type)
     committed = read_ledger(spark, store).select("load_id").distinct()
-    rows = spark.read.parquet(store.rows)
-    return rows.join(committed, "load_id", "left_semi").select(*cols)
+    # The declared schema also reads a folder in which a first load stopped before its rows were complete.
+    rows = spark.read.schema(T.StructType(contract.row_type.fields + [T.StructField("load_id", T.StringType())])).parquet(store.rows)
+    return rows.join(committed, "load_id", "left_semi").select(*contract.columns)
+
+
+def serving_table_checks(spark: SparkSession, store: ServingStore, expected_rows: int | None = None, n: int = 4) -> DataFrame:
+    """Two checks after loading (check, observed, expected, passed): row count, and customer-months without ``n`` rows.
+
+    Without ``expected_rows``, the ledger's sum of loaded rows is expected.
+    """
+    table = serving_table(spark, store)
+    if expected_rows is None:
+        expected_rows = read_ledger(spark, store).agg(F.coalesce(F.sum("rows_loaded"), F.lit(0))).first()[0]
+    groups = table.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("rows"))
+    found = groups.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count_if(F.col("rows") != n).alias("groups_not_n"))
+    check = lambda name, expected: F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("observed"), F.lit(expected).cast("long").alias("expected"))
+    rows = found.select(F.explode(F.array(check("row_count", expected_rows), check("groups_not_n", 0))).alias("c")).select("c.*")
+    return rows.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
 def copy_digests(staged: DataFrame, contract: ServingContract = SERVING_CONTRACT) -> DataFrame:
