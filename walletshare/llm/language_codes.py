@@ -57,16 +57,15 @@ def _slots(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         while last < len(texts) and (last == first or chars + len(texts[last]) <= CHUNK_CHARS):
             chars += len(texts[last])
             last += 1
-        marked = "".join(f"  {t.lower()} " for t in texts[first:last])
+        marked = "".join(f"  {t.lower()} " for t in texts[first:last]) + "  "  # so the last text ends like the others
         points = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         sizes = np.array([len(t.lower()) + 3 for t in texts[first:last]])
         points = np.where((points < 65) | ((points > 90) & (points < 97)) | ((points > 122) & (points < 170)), np.uint32(32), points)
         pair = points[:-1] * np.uint32(0x9E3779B1) ^ points[1:] * np.uint32(0x85EBCA6B)
         triple = pair[:-1] * np.uint32(0xC2B2AE35) ^ points[2:] * np.uint32(0x27D4EB2F)
-        slots = np.empty(2 * len(points), dtype=np.int64)
-        slots[0:-2:2] = (pair ^ pair >> np.uint32(15)) % SLOTS
-        slots[1:-4:2] = (triple ^ triple >> np.uint32(15)) % SLOTS
-        slots[-2:] = slots[-3] = 0
+        slots = np.empty(2 * len(triple), dtype=np.int64)
+        slots[0::2] = (pair ^ pair >> np.uint32(15))[:-1] % SLOTS
+        slots[1::2] = (triple ^ triple >> np.uint32(15)) % SLOTS
         yield first, slots, 2 * np.concatenate([[0], np.cumsum(sizes)[:-1]])
         first = last
 
