@@ -16,15 +16,19 @@ FOREVER = "9999-12-31"
 
 
 def host_of(url: Column) -> Column:
-    """Lower-cased host of a URL, without user, port and last dot; null if there is none."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """Lower-cased host of a URL, without user, port and last dot; null if there is none.
+
+    The scheme may be missing. An IPv6 address stays in its brackets.
+    """
+    before, host, after = r"(?:(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?)?", r"(\[[0-9a-f:.]+\]|[^/?#:@\s\[\]]+)", r"(?::[0-9]*)?(?:[/?#]|$)"
+    host = F.regexp_extract(F.lower(F.trim(url)), f"^{before}{host}{after}", 1)
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
 
 def domains_of(host: Column) -> Column:
-    """The host and each parent domain: a.b.c gives a.b.c, b.c and c."""
+    """The host and each parent domain: a.b.c gives a.b.c, b.c and c. A numeric address has no parents."""
     labels = F.split(host, r"\.")
-    return F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    return F.when(host.rlike(r"^\[|(^|\.)[0-9]+$"), F.array(host)).otherwise(F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
