@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletshare.llm.common import join_rows, let, read_table, with_text_hash
+from walletshare.llm.common import join_rows, let, read_table, stored, with_text_hash
 
 MIN_SITES = 4
-#: A line of at least three words.
-LONG_ENOUGH = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){2}[^\x20\x09-\x0D]"
+#: A line of at least two letters or digits, in any script.
+LONG_ENOUGH = r"[\p{L}\p{N}][^\p{L}\p{N}]*+[\p{L}\p{N}]"
 #: Log2 of a sketch's registers: a standard error of about 3 %.
 SKETCH_BITS = 10
 
@@ -24,7 +24,7 @@ def _lines() -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """One row per line of enough words: its row's key, place, hash and site. A null source is a site of its own."""
+    """One row per line that is long enough: its row's key, place, hash and site. A null source is a site of its own."""
     site = F.when(F.col("source").isNull(), "n").otherwise(F.concat(F.lit("s"), F.col("source")))
     placed = with_text_hash(docs).select("doc_id", "_text_hash", site.alias("site"), F.posexplode_outer(_lines()).alias("place", "line"))
     return (placed.filter(F.col("line").rlike(LONG_ENOUGH))
@@ -47,12 +47,14 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
                 .select("line_hash", "home", (F.hll_sketch_estimate("pages") < min_sites).alias("few_pages"),
                         F.hll_sketch_estimate("sites").alias("estimate")))
     margin = max(1, round(0.15 * min_sites))
+    # A stored table has no partitioning to keep, so joins with it can split or broadcast a line that is everywhere.
+    sketched = stored(sketched.filter(F.col("estimate") >= min_sites - margin), "line-sketches")
     sure = sketched.filter(F.col("estimate") > min_sites + margin).select(facts)
     near = sketched.filter(F.col("estimate").between(min_sites - margin, min_sites + margin))
     exact = (found.select("line_hash", "site").join(near.select(facts), "line_hash")
              .groupBy(*facts, "site").agg(F.lit(1).alias("one"))
              .groupBy(facts).agg(F.count("one").alias("n")).filter(F.col("n") >= min_sites))
-    return sure.unionByName(exact.select(facts))
+    return stored(sure.unionByName(exact.select(facts)), "widespread-lines")
 
 
 def _copied_texts(docs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
     Each line stays in the document with the smallest id that has it, so none
     leaves the corpus. Exact copies of a page keep the lines that hardly any
     other page has, for a near-duplicate step to judge, and lose the others.
-    Lines of fewer than three words stay. Null and empty texts stay as they
+    Lines of fewer than two letters or digits stay. Null and empty texts stay as they
     are, and repeated rows are treated alike.
     """
     spread = widespread_lines(docs, min_sites)
