@@ -142,7 +142,7 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates two steps until every node is linked with its component alone:
     larger neighbours move to the smallest neighbour, then smaller ones do.
-    Both are joins with aggregates, so no component is ever held in one place.
+    Both are joins with aggregates: a task holds the links of a node, never a whole component.
     """
     edges = stored(links.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).filter("x != y").distinct(), "links")
     while not _all_settled(edges):
@@ -194,12 +194,14 @@ def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) ->
             .select("node", "group", "n", F.posexplode(F.slice("by_docs", F.lit(1), enough)).alias("place", "r"))
             .filter("r.docs > 1").select("node", "group", "n", (F.col("n") - F.col("place")).alias("left"), "r.shingle"))
     rare = stored(rare, "rare")
+    # Only groups that share a shingle meet, each pair of them once, so the members of one group never do.
+    groups = rare.select("shingle", F.col("group").alias("other_group")).distinct()
+    sought = rare.join(groups, "shingle").filter("group > other_group")
     other = rare.withColumnsRenamed({"node": "other", "group": "other_group", "n": "other_n", "left": "other_left"})
     near_size = F.col("n").between(F.col("other_n") * percent / 100, F.col("other_n") * 100 / percent)
     # Sets of n and m shingles are similar if they share percent / (100 + percent) of n + m.
     enough_left = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
-    return (rare.join(other, "shingle").filter((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & near_size & enough_left)
-            .select(F.col("node").alias("x"), F.col("other").alias("y")).distinct())
+    return sought.join(other, ["shingle", "other_group"]).filter(near_size & enough_left).select(*_ordered("node", "other")).distinct()
 
 
 def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
