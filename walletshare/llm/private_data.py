@@ -38,6 +38,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SEEDED = re.compile(rf"""(?<![A-Za-z0-9_])({"|".join(SEED_KEYS)})["']?\x20?[=:]\x20?(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\x20\x09-\x0D"']+))""", re.I)
 #: Any other value after a key, and without one a value that has a digit or is a long word.
 _VALUE = re.compile(r"""(?<![A-Za-z0-9_])(?:([A-Za-z_]{2,}+)["']?\x20?[=:]\x20?["']?([A-Za-z0-9_-]++)|((?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]++|[A-Za-z_-]{12,}+))""")
+#: A plain word that a sentence goes on after, as in "the token: never give up".
+_PROSE = re.compile(r"[A-Za-z]+,?\x20[a-z]+(?![A-Za-z0-9=:_-])")
 _WORD_BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$")
 
 SPAN = "struct<kind:string,start:long,end:long>"
@@ -113,6 +115,8 @@ def _values(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple]:
     begins, reach = reaches(spans)
     for m in _SEEDED.finditer(text):
         span = m.span(m.lastindex)
+        if m.lastindex == 4 and text[span[0] - 1] == " " and _PROSE.match(text, span[0]):
+            continue
         if reach[bisect_right(begins, span[0])] < span[1]:
             spans.append(span)
             yield _value(text, m.start(), span, m[1].lower(), True)
