@@ -42,6 +42,20 @@ def test_components_equal_brute_force(spark, monkeypatch, small_bucket):
     assert {r.doc_id for r in near_duplicates.keep_one_of_each(docs, 2).collect()} == {i for i in sets if group[i] == i}
 
 
+def test_members_of_a_group_do_not_meet(spark):
+    """Pairs grow with the copies times the outliers near them, not with the square of the copies."""
+    sets = lambda copies: ([(i, 0, [*range(50), 1000 + i]) for i in range(copies)]
+                           + [(5000 + i, 1 + i, [*range(45), *range(2000 + 9 * i, 2009 + 9 * i)]) for i in range(3)])
+    for copies in (20, 80):
+        rows = sets(copies)
+        nodes = spark.createDataFrame([(n, g) for n, g, _ in rows], "node long, group long")
+        packed = spark.createDataFrame([(n, np.array(s, dtype=np.int64).tobytes()) for n, _, s in rows], "node long, shingles binary")
+        pairs = near_duplicates._pairs_by_rare_shingles(nodes, packed, 60)
+        group = {n: g for n, g, _ in rows}
+        found = {(r.x, r.y) for r in pairs.collect()}
+        assert all(group[x] != group[y] for x, y in found) and len(found) == 3 * copies + 3
+
+
 def test_targets_share_what_capped_sources_leave():
     assert mixing.target_sizes([100, 10, 90], [1, 8, 1]) == pytest.approx([85, 30, 85])
     assert mixing.target_sizes([], []) == []
@@ -122,6 +136,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_codes.identify(make(spark, asked), nothing).collect()} == {"und"}
 
 
+def test_equal_texts_get_equal_answers_wherever_they_lie(spark):
+    rng = random.Random(3)
+    texts = ["no", "si", "ja gut", "a longer text of several words"]
+    rows = [(i, rng.choice(texts), None, rng.choice(["aa", "bb", "cc"])) for i in range(60)]
+    model = language_codes.train(make(spark, rows))
+    answers = {(rows[r.doc_id][1], r.lang_pred, r.score) for n in (1, 7, 30)
+               for r in language_codes.identify(make(spark, rows).repartition(n), model).collect()}
+    assert len(answers) == len(texts)
+
+
 def test_fixed_formats_equal_plain_patterns():
     rng = random.Random(4)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -150,6 +174,14 @@ def test_values_after_a_key_are_found_whole(spark):
     assert got == {**{i: [(12, 12 + len(v))] for i, v in enumerate(values)}, 9: [(10, 19)]}
 
 
+def test_prose_after_a_key_is_no_secret(spark):
+    # All secrets here are made up for the test.
+    rows = [(1, "The token: never give up"), (2, "Password: required field."), (3, "pwd: correcthorsebattery"), (4, "password: hunter2 works"),
+            (5, 'secret: "open sesame now"')]
+    got = {r.doc_id: len(r.learned) for r in private_data.find_private_data(make(spark, rows)).collect()}
+    assert got == {1: 0, 2: 0, 3: 1, 4: 1, 5: 1}
+
+
 def test_numbers_are_learned_from_their_context(spark):
     # All numbers here are made up for the test.
     rows = [(i, f"of member {n} with token={n}") for i, n in enumerate(range(518273640, 518273648))]

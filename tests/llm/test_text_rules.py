@@ -1,11 +1,13 @@
 """Quality rules, line removal, benchmark passages and URL lists on small tables. All texts are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from walletshare.llm import quality_rules, site_spread, spaced_seeds, url_validity
 
@@ -67,6 +69,12 @@ def test_widespread_lines_are_cut_whatever_their_share(spark):
     assert all(got[10 + i] == "a page that was copied\nto many sites" for i in range(6))
 
 
+def test_short_lines_and_unspaced_scripts_are_cut(spark):
+    rows = [(i, f"Contact\n版权所有保留一切权利\n}}\nown text {i}", f"s{i}") for i in range(6)]
+    got = {r.doc_id: r.text for r in site_spread.remove_widespread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0] == rows[0][1] and all(got[i] == f"}}\nown text {i}" for i in range(1, 6))
+
+
 def test_line_on_too_few_sites_stays(spark):
     rows = [(i, f"a line on few sites\nown text number {i} is long enough to stay", f"s{i % 3}") for i in range(30)]
     assert site_spread.remove_widespread_lines(spark.createDataFrame(rows, DOCS)).filter("n_removed > 0").count() == 0
@@ -95,6 +103,29 @@ def test_passage_is_found_wherever_it_starts(spark):
     assert {(r.doc_id, r.item_id, r.score) for r in found} == {(10 * k + at, k, (8, 10)[k]) for k in (0, 1) for at in range(4)}
 
 
+def test_short_and_long_items_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(spaced_seeds, "BLOCK_WINDOWS", 4000)  # several blocks
+    rng = random.Random(2)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [[rng.choice(vocabulary) for _ in range(n)] for n in (3, 4, 5, 7, 8, 9)] + [[f"long{i}" for i in range(5000)]]
+    fill = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    texts = [fill(5) + (item if k % 2 else item[:-1]) + fill(5) for item in items[:-1] for k in range(4)]
+    texts += [fill(20) + items[-1][1000:1012] + fill(9), items[-1][10:19], items[-1], []]
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    inside = lambda item, text: any(text[i : i + len(item)] == item for i in range(len(text) - len(item) + 1))
+    whole = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items[1:-1], 1) if inside(item, t)}
+    got = {(r.doc_id, r.item_id) for r in spaced_seeds.find_overlaps(docs, benchmark).collect()}
+    assert got == whole | {(20 + 4, 6), (20 + 6, 6)}
+
+
+def test_hosts_of_odd_urls(spark):
+    hosts = {"http://1.2.3.4:80/x": ["1.2.3.4"], "http://[2001:db8::1]/": ["[2001:db8::1]"], "a.example/x": ["a.example", "example"],
+             "//u:p@B.example.?q": ["b.example", "example"], "mailto:x@y.example": None, "two words": None, "": None}
+    got = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", url_validity.host_of(F.col("url")).alias("host"))
+    assert {r.url: r.domains for r in got.select("url", url_validity.domains_of(F.col("host")).alias("domains")).collect()} == hosts
+
+
 def test_capture_is_judged_by_the_lists_of_its_day(spark):
     day = lambda n: datetime(2024, 1, 1 + n)
     entries = spark.createDataFrame(
