@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletshare.llm.common import read_table, stored
@@ -34,6 +34,8 @@ BAND_SIZE = 8
 RING = 1 << 20
 #: Members of a bucket up to this size are compared with each other; in larger ones rare shingles choose the pairs.
 SMALL_BUCKET = 16
+#: Bits of a shingle that choose its place in the table of how common shingles are.
+RARITY_BITS = 18
 
 
 _made: list[tuple[np.ndarray, np.ndarray]] = []
@@ -168,40 +170,60 @@ def _ordered(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("x"), F.least(a, b).alias("y")]
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = [np.frombuffer(v.as_py(), dtype=np.int64) for v in batch.column("shingles")]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("group"), pa.array(lists, pa.list_(pa.int64()))],
-                                         ["node", "group", "shingles"])
+        slot, n = np.unique(_slots(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), dtype=np.uint64)), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], ["slot", "n"])
+
+
+def _rarest(sent, percent: int) -> Callable:
+    """The rarest shingles of each set, of which it shares one with every similar set, and how many follow each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 5), dtype=np.int64)]
+            for node, group, packed in zip(*(batch.column(name).to_pylist() for name in ("node", "group", "shingles"))):
+                shingles = np.frombuffer(packed, dtype=np.uint64)
+                spread, n = sent.value[_slots(shingles)], len(shingles)
+                first = np.lexsort((shingles, spread))[: n + percent * -n // 100 + 1]
+                place = np.flatnonzero(spread[first] > 1)
+                found.append(np.stack([np.full(len(place), x) for x in (node, group, n)] + [n - place, shingles[first[place]].view(np.int64)], axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T.copy()], ["node", "group", "n", "left", "shingle"])
+    return run
 
 
 def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``nodes`` in different groups that may be similar, without comparing all with all.
 
-    If two sets are similar, they share one of the rarest shingles of each: so
-    many that the rest alone is too small a part. Copies that differ in their
-    own edits have those as rarest shingles, and so don't meet. The first
-    rare shingle that two sets share leaves at most the shingles after it to
-    be shared too; pairs for which these are too few are left out.
+    If two sets are similar, they share one of the first shingles of each in any
+    common order: so many that the rest alone is too small a part. The order
+    here puts rare ones first, by counts in a table of fixed size. Copies that
+    differ in their own edits have those first, and so don't meet. The first
+    shingle that two sets share leaves at most the shingles after it to be
+    shared too; pairs for which these are too few are left out.
     """
-    shingles = (sets.join(nodes, "node").mapInArrow(_unpack, "node long, group long, shingles array<long>")
-                .select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
-    shingles = stored(shingles, "shingles")
-    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
-    enough = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    rare = (shingles.join(spread, "shingle").groupBy("node", "group", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("by_docs"))
-            .select("node", "group", "n", F.posexplode(F.slice("by_docs", F.lit(1), enough)).alias("place", "r"))
-            .filter("r.docs > 1").select("node", "group", "n", (F.col("n") - F.col("place")).alias("left"), "r.shingle"))
-    rare = stored(rare, "rare")
-    # Only groups that share a shingle meet, each pair of them once, so the members of one group never do.
-    groups = rare.select("shingle", F.col("group").alias("other_group")).distinct()
-    sought = rare.join(groups, "shingle").filter("group > other_group")
-    other = rare.withColumnsRenamed({"node": "other", "group": "other_group", "n": "other_n", "left": "other_left"})
-    near_size = F.col("n").between(F.col("other_n") * percent / 100, F.col("other_n") * 100 / percent)
-    # Sets of n and m shingles are similar if they share percent / (100 + percent) of n + m.
-    enough_left = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
-    return sought.join(other, ["shingle", "other_group"]).filter(near_size & enough_left).select(*_ordered("node", "other")).distinct()
+    packed = stored(sets.join(nodes, "node").select("node", "group", "shingles"), "divided-sets")
+    counted = packed.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    spread = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+    spread[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    sent = nodes.sparkSession.sparkContext.broadcast(spread)
+    rare = stored(packed.mapInArrow(_rarest(sent, percent), "node long, group long, n long, left long, shingle long"), "rare")
+    # Only groups that share a shingle meet, each pair of them once, so the members of one group never do. A node
+    # seeks the groups in which a member can be similar, by the extremes of the group, and then those members.
+    groups = rare.groupBy("shingle", F.col("group").alias("other_group")).agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("left").alias("most_left"))
+
+    def may_be_similar(least_n: str, most_n: str, left: str) -> Column:
+        """Sets of n and m shingles are similar if they share percent / (100 + percent) of n + m."""
+        near_size = (F.col("n") * 100 >= F.col(least_n) * percent) & (F.col("n") * percent <= F.col(most_n) * 100)
+        return near_size & (F.least("left", left) * (100 + percent) >= (F.col("n") + F.col(least_n)) * percent)
+
+    sought = rare.join(groups, "shingle").filter((F.col("group") > F.col("other_group")) & may_be_similar("least_n", "most_n", "most_left"))
+    other = rare.select("shingle", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("other_n"), F.col("left").alias("other_left"))
+    return sought.join(other, ["shingle", "other_group"]).filter(may_be_similar("other_n", "other_n", "other_left")).select(*_ordered("node", "other")).distinct()
 
 
 def _link_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
