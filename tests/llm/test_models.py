@@ -101,15 +101,59 @@ def test_base_score_equals_exact_counts(spark):
         assert got[i].score < 0
 
 
-def test_slices_of_the_filter_keep_every_pair(spark, monkeypatch):
+def _plain_scores(train, texts, frequent):
+    """The word-pair model with exact dictionaries instead of a filter; ``frequent`` words have exact counts."""
+    tokens = lambda t: [*(t or "").lower().split(), "<end>"]
+    pairs_of = lambda t: list(zip(["<end>", *tokens(t)], tokens(t)))
+    one, two = Counter(w for t in train for w in tokens(t)), Counter(p for t in train for p in pairs_of(t))
+    total, room = sum(one.values()), sum(one.values()) + 0.5 * (len(one) + 1)
+    kept = {p: 2 * 2 ** (math.floor(2 * math.log2(n / 2) + 1e-9) / 2) - 0.75 for p, n in two.items() if n >= 2}
+    common = {w for w, n in one.items() if n * frequent >= total}
+    used = Counter()
+    for (first, _), n in kept.items():
+        used[first] += n
+    scores = []
+    for t in texts:
+        logs = 0
+        for first, w in pairs_of(t):
+            count, left = one[first], 1
+            if first in common:
+                left = 1 - used[first] / count
+            elif first in used:
+                count = 2 * 2 ** (math.ceil(2 * math.log2(count / 2) - 1e-9) / 2)
+                left = 2 ** (-math.ceil(-2 * math.log2(1 - used[first] / count)) / 2)
+            seen = kept.get((first, w), 0) / count if (first, w) in kept else 0
+            logs += math.log10(seen + (left * (one[w] + 0.5) / room if w in common or not seen else 0))
+        scores.append(logs)
+    return scores
+
+
+@pytest.mark.parametrize("frequent, slice_bits", [(1 << 20, 1 << 29), (30, 1 << 29), (30, 1 << 12), (1, 1 << 12)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, frequent, slice_bits):
+    """Few false hits of the filter aside, for frequent and rare words and for any number of slices."""
+    monkeypatch.setattr(bloom_model, "FREQUENT", frequent)
+    monkeypatch.setattr(bloom_model, "SLICE_BITS", slice_bits)
     rng = random.Random(7)
-    docs = make(spark, [(i, " ".join(f"w{rng.randrange(30)}" for _ in range(60))) for i in range(40)] + [(50, None)])
-    scores = lambda model: {r.doc_id: r.score for r in bloom_model.score(docs, *model).collect()}
-    whole = scores(bloom_model.train(docs))
-    monkeypatch.setattr(bloom_model, "SLICE_BITS", 1 << 14)
-    sliced = bloom_model.train(docs)
-    assert sliced[1]["slices"] > 1
-    assert scores(sliced) == pytest.approx(whole, rel=0.02)
+    text = lambda: " ".join(f"w{int(60 * rng.random() ** 2)} x{rng.randrange(9)}" for _ in range(30))
+    texts = [*(text() for _ in range(60)), None, "", "nobody wrote these words", "w1"]
+    train = texts[:40] + texts[60:62]
+    counts, model = bloom_model.train(make(spark, list(enumerate(train))))
+    assert (model["slices"] > 1) == (slice_bits < 1 << 29)
+    rows = [*enumerate(texts), (None, texts[0]), (None, texts[0])]
+    got = bloom_model.score(make(spark, rows), counts, model).collect()
+    by_id = {r.doc_id: r for r in got}
+    assert len(got) == len(rows)
+    assert by_id[None].score == pytest.approx(by_id[0].score)
+    plain = _plain_scores(train, texts, frequent)
+    assert [by_id[i].score for i in range(len(texts))] == pytest.approx(plain, rel=0.05)
+    assert sum(by_id[i].score for i in range(len(texts))) == pytest.approx(sum(plain), rel=0.01)
+    assert bloom_model.score(make(spark, rows).limit(0), counts, model).count() == 0
+
+
+def test_nothing_learned_still_scores(spark):
+    docs = make(spark, [(1, "some words"), (2, None)])
+    got = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in bloom_model.score(docs, *bloom_model.train(docs.limit(0))).collect()}
+    assert got == {1: (3, 0, 0), 2: (1, 0, 0)}
 
 
 def test_filter_never_reads_less_than_was_stored():
