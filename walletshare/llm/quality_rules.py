@@ -89,8 +89,8 @@ def _count_chars(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{pattern}]+", "")).cast("long")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add ``measured``, a struct with every number the rules look at; other columns stay.
+def measurements() -> Column:
+    """A struct with every number the rules look at, from the column ``text``.
 
     A null text counts as empty: all measurements are 0.
     """
@@ -112,26 +112,36 @@ def measure(docs: DataFrame) -> DataFrame:
             _count_chars(text, "!").alias("n_exclaim"),
         )
 
-    return docs.withColumn("measured", let(tokens, numbers))
+    return let(tokens, numbers)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """Add the measurements as ``measured``; other columns stay."""
+    return docs.withColumn("measured", measurements())
+
+
+def _failure_bits(measured: Column) -> Column:
+    """A bit for each rule that the measurements fail."""
+    bits = [F.when(failed(measured), F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, failed) in enumerate(RULES)]
+    return sum(bits[1:], bits[0]).cast("long")
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
     """One row per document: its columns but the text, the measurements and ``failures``, a bit for each failed rule.
 
     Works row by row without a shuffle, so hot sources and repeated documents
-    cost nothing extra. Columns of ``docs`` that have the name of a measurement
-    are replaced. Repeated rows give repeated rows; an empty table gives none.
+    cost nothing extra. Columns of ``docs`` that have the name of a measurement,
+    or are named ``failures`` or ``measured``, are replaced. Repeated rows give repeated rows; an empty table gives none.
     """
     measured = measure(docs)
     names = measured.schema["measured"].dataType.names
-    bits = [F.when(failed(F.col("measured")), F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, failed) in enumerate(RULES)]
-    flat = measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    flat = measured.withColumn("failures", _failure_bits(F.col("measured")))
     return flat.withColumns({name: F.col("measured")[name] for name in names}).drop("measured", "text")
 
 
-def passes(policy: Policy) -> Column:
-    """Whether a ledger row breaks none of the policy's rules."""
-    return F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0
+def passes(policy: Policy, failures: Column | None = None) -> Column:
+    """Whether the failure bits, by default those of a ledger row, break none of the policy's rules."""
+    return (F.col("failures") if failures is None else failures).bitwiseAND(F.lit(policy.mask)) == 0
 
 
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
@@ -152,12 +162,8 @@ def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The documents that pass ``policy``, with their own columns."""
-    good = F.lit(True)
-    for rule, failed in RULES:
-        if rule in policy.rules:
-            good = good & ~failed(F.col("measured"))
-    return measure(docs).filter(good).drop("measured")
+    """The documents that pass ``policy``, with all their own columns, whatever these are named."""
+    return docs.filter(passes(policy, let(measurements(), _failure_bits)))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
