@@ -279,9 +279,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` without the near-duplicates of documents that have a smaller id."""
-    dropped = near_duplicates(docs, shingle_words, min_percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without the near-duplicates of documents that have a smaller id.
+
+    Of rows with the same id and text one stays. Rows that share an id but not
+    the text stay or go together, and rows without an id all stay.
+    """
+    dropped = stored(near_duplicates(docs, shingle_words, min_percent).filter("not kept").select("doc_id").distinct(), "dropped")
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null").select("doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
