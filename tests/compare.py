@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("card_txns", "cardholders", "category_list", "staged_exports")
+INPUT_TABLES = ("card_txns", "cardholders", "category_list", "staged_exports", "txn_corrections")
 
 
 def data_dir(scale: str) -> str:

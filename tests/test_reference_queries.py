@@ -46,6 +46,7 @@ CASES = {
     "customer_segments": R.CUSTOMER_SEGMENTS_SQL,
     "spend_by_customer_attribute": R.SPEND_BY_CUSTOMER_ATTRIBUTE_SQL,
     "month_close_restatement": R.MONTH_CLOSE_RESTATEMENT_SQL,
+    "merchant_category_review": R.MERCHANT_CATEGORY_REVIEW_SQL,
 }
 
 
@@ -55,7 +56,8 @@ def test_matches_reference(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("name", ["cleaning_funnel", "monthly_dominant_category", "category_share_profile",
-                                  "persistent_disagreement", "orphan_id_counts", "deduplicated_transactions"])
+                                  "persistent_disagreement", "orphan_id_counts", "deduplicated_transactions",
+                                  "merchant_category_review"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, CASES[name])
 

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from walletshare.operators.quality import ChecksFailed
 from walletshare.operators.setops import bag_diff
-from walletshare.plans import cleaning, corrections, mart as mart_plan, pipeline, profiling, publishing, questions, validation
+from walletshare.plans import (
+    cleaning, corrections, mart as mart_plan, merchants, pipeline, profiling, publishing, questions, segments, validation,
+)
 from walletshare.schema import CARD_TXNS_SCHEMA, MART_COLUMNS, TXN_COLUMNS
 from walletshare.session import ensure_checkpoint_dir, new_run_folder
 from walletshare.sources import loading, staged as staged_src
 from walletshare.sources.csv_export import as_text, export_csv, read_export
-from walletshare.sources.store import read_table
+from walletshare.sources.store import read_table, write_table
 from walletshare.sources.tables import Inputs, read_input, read_inputs
 
 
@@ -180,10 +182,38 @@ def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.month_close_restatement(layers.raw, layers.cardholders, layers.categories)
 
 
+def _corrected_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw transactions and the corrections sent after them, as one feed."""
+    feeds = [read_input(spark, tables_dir, name).select(*CARD_TXNS_SCHEMA.names) for name in ("card_txns", "txn_corrections")]
+    return feeds[0].unionByName(feeds[1])
+
+
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose surviving copy a later delivery replaced, corrections included."""
-    feeds = [read_input(spark, tables_dir, name).select(*CARD_TXNS_SCHEMA.names) for name in ("card_txns", "txn_corrections")]
-    return corrections.correction_audit(feeds[0].unionByName(feeds[1]))
+    return corrections.correction_audit(_corrected_feed(spark, tables_dir))
+
+
+def delivery_withdrawal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What taking back each delivered file would change in transactions, spend and leading categories."""
+    layers = Layers(spark, tables_dir)
+    return corrections.delivery_withdrawal_impact(layers.raw, layers.cardholders, layers.categories)
+
+
+def merchant_category_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions outside their merchant's usual category; stores accepted rows and each merchant's usual category."""
+    folder, layers = new_run_folder(spark, "merchant-review"), Layers(spark, tables_dir)
+    classified = cleaning.classify_transactions(_corrected_feed(spark, tables_dir), layers.cardholders)
+    write_table(cleaning.accepted_transactions(classified, layers.categories), f"{folder}/accepted")
+    accepted = read_table(spark, f"{folder}/accepted")
+    write_table(merchants.usual_categories(accepted), f"{folder}/usual_categories")
+    return merchants.merchant_category_review(accepted, read_table(spark, f"{folder}/usual_categories"))
+
+
+def customer_spend_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Customers in up to ``k`` segments of similar spending, with the category shares that decide them."""
+    folder, layers = new_run_folder(spark, "spend-clusters"), Layers(spark, tables_dir)
+    write_table(segments.spend_profiles(layers.accepted, layers.categories), folder)
+    return segments.customer_spend_clusters(read_table(spark, folder), len(layers.categories), k)
 
 
 # --- questions over the mart ----------------------------------------------------
@@ -404,6 +434,13 @@ def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish_versions(read_input(spark, tables_dir, "mart_versions"), new_run_folder(spark, "publish-report"))
 
 
+def served_mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each mart row was served in which form, over all offered versions."""
+    folder = new_run_folder(spark, "served-history")
+    publishing.publish_versions(read_input(spark, tables_dir, "mart_versions"), folder)
+    return publishing.served_history(spark, folder)
+
+
 def validate_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All data-quality checks; raises once naming every failure after storing the report."""
     ws, categories = _with_mart(spark, tables_dir, "validate-layers")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletshare.schema import MART_COLUMNS, SERVING_CONTRACT, ServingContract
@@ -107,3 +107,32 @@ def served_rows(spark: SparkSession, root: str) -> DataFrame:
     last = read_record(spark, root).orderBy(F.desc("offered_at")).first()
     rows = spark.read.schema(SERVING_CONTRACT.row_type)
     return rows.parquet(last.served_path) if last and last.served_path else spark.createDataFrame([], SERVING_CONTRACT.row_type)
+
+
+def served_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each mart row was served in which form; stored under ``root`` and returned.
+
+    One row per cell and unbroken period with the same values. ``valid_from``
+    is the load that brought them, ``valid_to`` the load that changed or removed
+    the cell, null while it is served. All served versions are read in one
+    scan; a row's folder tells its load.
+    """
+    in_turn = Window.orderBy("valid_from")  # one row per load
+    loads = read_record(spark, root).filter("status = 'LOADED'").select(
+        "served_path", F.element_at(F.split("served_path", "/"), -1).alias("_version"), F.col("offered_at").alias("valid_from"))
+    loads = loads.withColumns({"_load": F.row_number().over(in_turn), "valid_to": F.lead("valid_from").over(in_turn)})
+    paths = [r.served_path for r in loads.select("served_path").collect()]
+    reader = spark.read.schema(SERVING_CONTRACT.row_type)
+    served = reader.parquet(*paths).withColumn("_version", F.element_at(F.split("_metadata.file_path", "/"), -2)) if paths else (
+        spark.createDataFrame([], SERVING_CONTRACT.row_type).withColumn("_version", F.lit("")))
+    cell = ["customer_id", "month", "merchant_category"]
+    by_load = Window.partitionBy(*cell).orderBy("_load")
+    values = F.struct(*SERVING_CONTRACT.columns)
+    goes_on = (F.lag("_load").over(by_load) == F.col("_load") - 1) & F.lag(values).over(by_load).eqNullSafe(values)
+    periods = served.join(F.broadcast(loads.drop("served_path")), "_version").withColumn("_starts", ~F.coalesce(goes_on, F.lit(False)))
+    periods = periods.withColumn("_period", F.count_if("_starts").over(by_load))
+    history = periods.groupBy(*SERVING_CONTRACT.columns, "_period").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.when(F.count("valid_to") == F.count(F.lit(1)), F.max("valid_to")).alias("valid_to"))
+    write_table(history.drop("_period"), f"{root}/history")
+    return read_table(spark, f"{root}/history")

@@ -490,3 +490,31 @@ SELECT month, merchant_category, CAST(sum(ct) AS BIGINT) AS closed_txns, CAST(su
        count(*) FILTER (WHERE ct <> ft OR cs <> fs) AS customers_restated
 FROM per_customer GROUP BY month, merchant_category
 """
+
+#: Every transaction's category is looked up again after the listed ones have moved.
+MERCHANT_CATEGORY_REVIEW_SQL = """
+WITH card_txns AS (
+  SELECT txn_id, customer_id, txn_date, merchant_id, merchant_category, amount FROM main.card_txns
+  UNION ALL SELECT txn_id, customer_id, txn_date, merchant_id, merchant_category, amount FROM main.txn_corrections
+),""" + CLEANING_AND_MART_CTES + """,
+usual AS (
+  SELECT merchant_id, merchant_category AS usual_category FROM accepted WHERE merchant_id IS NOT NULL
+  GROUP BY merchant_id, merchant_category
+  QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY count(*) DESC, merchant_category) = 1
+),
+placed AS (
+  SELECT a.*, substr(txn_date, 1, 7) AS month, usual_category, coalesce(usual_category, merchant_category) AS moved
+  FROM accepted a LEFT JOIN usual USING (merchant_id)
+),
+now AS (
+  SELECT customer_id, month, merchant_category AS leader FROM placed GROUP BY customer_id, month, merchant_category
+  QUALIFY row_number() OVER (PARTITION BY customer_id, month ORDER BY sum(amount) DESC, merchant_category) = 1
+),
+afterwards AS (
+  SELECT customer_id, month, moved AS leader_if_moved FROM placed GROUP BY customer_id, month, moved
+  QUALIFY row_number() OVER (PARTITION BY customer_id, month ORDER BY sum(amount) DESC, moved) = 1
+)
+SELECT txn_id, customer_id, txn_date, merchant_id, merchant_category, usual_category, amount, leader, leader_if_moved
+FROM placed JOIN now USING (customer_id, month) JOIN afterwards USING (customer_id, month)
+WHERE usual_category <> merchant_category
+"""
