@@ -1,6 +1,7 @@
 """Cleaning verdicts on small rows built for each rule."""
 
 import decimal
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,12 @@ def test_late_arrivals_use_utc_whatever_the_session_zone(spark):
             assert rows == [("2025-01", "2025-02", 1, 1)], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_survivors_are_chosen_without_shuffling_fingerprints(spark):
+    rows = [("T1", f"C{i}", "2025-01-05", "M1", "Fuel", "10.00") for i in range(40)]
+    kept = cleaning.deduplicate(txns(spark, rows))
+    smallest = min(rows, key=lambda r: hashlib.sha256("||".join(r).encode()).hexdigest())
+    assert tuple(kept.first()) == smallest
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "hash_order" in plan and "row_hash" not in plan
