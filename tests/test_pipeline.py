@@ -11,7 +11,7 @@ from walletshare import jobs
 from walletshare.operators.setops import bag_diff
 from walletshare.plans import pipeline, publishing, reference_sql as R, validation
 from walletshare.schema import MART_COLUMNS
-from walletshare.sources import landing, store
+from walletshare.sources import csv_export, landing, store
 from walletshare.sources.csv_export import ExportCountMismatch, as_text, export_csv, read_export
 
 
@@ -196,3 +196,12 @@ def test_csv_feed_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(text.encode())
     rows = landing.read_csv_feed(spark, str(tmp_path / "feed.csv"), ["txn_id", "merchant_id", "amount"]).collect()
     assert [tuple(r) for r in rows] == [("T1", 'say "hi", all', "NA"), ("T2", " edge ", "1.00"), ("T3", "two\nlines", "2.00")]
+
+
+def test_export_in_parts_is_read_back_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_PART", 10)
+    rows = spark.range(45).select(F.col("id"), F.concat(F.lit(' "a",\n'), F.col("id").cast("string")).alias("text")).coalesce(1)
+    folder = export_csv(rows, str(tmp_path), single_file=False)
+    assert len([name for name in os.listdir(folder) if name.startswith("part-")]) == 5
+    back = read_export(spark, folder, ["id", "text"])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, as_text(rows).collect()))
