@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.builders import CATEGORIES, holders, txns
 from walletshare import jobs
+from walletshare.operators.dedup import frequent_values, keep_smallest, reduce_by_key
 from walletshare.plans import cleaning, mart as mart_plan, questions
 
 # Made-up field values, including empties, spaces, case variants and bad amounts.
@@ -69,3 +70,22 @@ def test_plans_stay_in_the_jvm_without_pair_joins(spark):
     scan = layers.mart._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<txn_id:string,customer_id:string,txn_date:string,merchant_id:string," in scan
     assert "_row_hash" not in scan and "received_at" not in scan
+
+
+def _before_shuffles(df):
+    """The parts of the physical plan from each shuffle by key down to the next."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
+
+
+def test_survivors_are_not_sorted_before_their_shuffle(spark):
+    (below,) = _before_shuffles(cleaning.deduplicate(txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")])))
+    assert "Sort" not in below and "WindowGroupLimit" not in below
+
+
+def test_frequent_keys_give_the_same_rows(spark):
+    rows = spark.createDataFrame([("often", i % 7, "x") for i in range(60)] + [(f"k{i % 9}", i, "y") for i in range(20)] + [(None, 3, "z"), (None, 2, "z")],
+                                 "k string, a long, b string")
+    assert frequent_values(rows, "k", least=50) == ["often"] and frequent_values(rows.limit(0), "k") == []
+    expected = _sorted(keep_smallest(rows, "k", ["a"]))
+    for least in (1, 50, 1000):
+        assert _sorted(reduce_by_key(rows, "k", lambda part: keep_smallest(part, "k", ["a"]), least)) == expected
