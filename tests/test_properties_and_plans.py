@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.builders import CATEGORIES, holders, txns
 from walletshare import jobs
 from walletshare.operators.dedup import frequent_values, keep_smallest, reduce_by_key
-from walletshare.plans import cleaning, mart as mart_plan, questions
+from walletshare.plans import cleaning, corrections, mart as mart_plan, questions
 
 # Made-up field values, including empties, spaces, case variants and bad amounts.
 IDS = st.sampled_from(["T1", "T2", "T3", None])
@@ -89,3 +89,7 @@ def test_frequent_keys_give_the_same_rows(spark):
     expected = _sorted(keep_smallest(rows, "k", ["a"]))
     for least in (1, 50, 1000):
         assert _sorted(reduce_by_key(rows, "k", lambda part: keep_smallest(part, "k", ["a"]), least)) == expected
+
+
+def test_correction_audit_shuffles_transactions_once(spark):
+    assert len(_before_shuffles(corrections.correction_audit(txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")])))) == 1
