@@ -93,3 +93,9 @@ def test_frequent_keys_give_the_same_rows(spark):
 
 def test_correction_audit_shuffles_transactions_once(spark):
     assert len(_before_shuffles(corrections.correction_audit(txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")])))) == 1
+
+
+def test_month_restatement_shuffles_transactions_once(spark):
+    raw, customers = txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")]), holders(spark, ["C1"])
+    restated = _before_shuffles(corrections.month_close_restatement(raw, customers, CATEGORIES))
+    assert sum("txn_id" in below.splitlines()[0] for below in restated) == 1
