@@ -99,3 +99,10 @@ def test_month_restatement_shuffles_transactions_once(spark):
     raw, customers = txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")]), holders(spark, ["C1"])
     restated = _before_shuffles(corrections.month_close_restatement(raw, customers, CATEGORIES))
     assert sum("txn_id" in below.splitlines()[0] for below in restated) == 1
+
+
+def test_stored_transactions_reach_the_mart_by_one_shuffle(spark):
+    accepted = spark.createDataFrame([("C1", "2025-01-05", "Fuel", 10)], "customer_id string, txn_date string, merchant_category string, amount int")
+    accepted = accepted.withColumn("amount", accepted.amount.cast("decimal(12,2)"))
+    shuffles = _before_shuffles(mart_plan.build_mart_of_stored(accepted, holders(spark, ["C1"])))
+    assert shuffles and all(below.startswith("(customer_id#") and "txn_date" not in below.split(")")[0] and "month" not in below.split(")")[0] for below in shuffles)

@@ -189,7 +189,7 @@ def rejects(spark: SparkSession, ws: Workspace) -> DataFrame:
 def build_mart(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Store the spend mart; fail when a customer-month lacks exactly one dominant row."""
     customers = read_table(spark, ws.clean_customers)
-    write_table(mart_plan.build_mart(accepted(spark, ws), customers), ws.mart)
+    write_table(mart_plan.build_mart_of_stored(accepted(spark, ws), customers), ws.mart)
     stored = read_table(spark, ws.mart)
     violations = validation.dominant_flag_violations(stored).count()
     if violations:
