@@ -106,3 +106,17 @@ def test_stored_transactions_reach_the_mart_by_one_shuffle(spark):
     accepted = accepted.withColumn("amount", accepted.amount.cast("decimal(12,2)"))
     shuffles = _before_shuffles(mart_plan.build_mart_of_stored(accepted, holders(spark, ["C1"])))
     assert shuffles and all(below.startswith("(customer_id#") and "txn_date" not in below.split(")")[0] and "month" not in below.split(")")[0] for below in shuffles)
+
+
+def _small_layers(spark):
+    raw, customers = txns(spark, [("T1", "C1", "2025-01-05", "M1", "Fuel", "10.00")]), holders(spark, ["C1"])
+    classified = cleaning.classify_transactions(raw, customers)
+    accepted = cleaning.accepted_transactions(classified, CATEGORIES).localCheckpoint()
+    return customers, raw, accepted, cleaning.rejected_transactions(classified), mart_plan.build_mart(accepted, customers).localCheckpoint()
+
+
+def test_dates_are_cut_to_months_before_the_mart_shuffles_them(spark):
+    customers, _, accepted, _, _ = _small_layers(spark)
+    shuffles = _before_shuffles(mart_plan.build_mart_of_stored(accepted, customers))
+    assert any("substring(txn_date" in below for below in shuffles)
+    assert _sorted(mart_plan.build_mart_of_stored(accepted, customers)) == _sorted(mart_plan.build_mart(accepted, customers))
