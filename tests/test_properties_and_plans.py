@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.builders import CATEGORIES, holders, txns
 from walletshare import jobs
 from walletshare.operators.dedup import frequent_values, keep_smallest, reduce_by_key
-from walletshare.plans import cleaning, corrections, mart as mart_plan, questions
+from walletshare.plans import cleaning, corrections, mart as mart_plan, questions, validation
 
 # Made-up field values, including empties, spaces, case variants and bad amounts.
 IDS = st.sampled_from(["T1", "T2", "T3", None])
@@ -120,3 +120,9 @@ def test_dates_are_cut_to_months_before_the_mart_shuffles_them(spark):
     shuffles = _before_shuffles(mart_plan.build_mart_of_stored(accepted, customers))
     assert any("substring(txn_date" in below for below in shuffles)
     assert _sorted(mart_plan.build_mart_of_stored(accepted, customers)) == _sorted(mart_plan.build_mart(accepted, customers))
+
+
+def test_checks_shuffle_only_the_ids_of_accepted_rows(spark):
+    facts = validation.layer_facts(*_small_layers(spark), CATEGORIES)
+    assert not _before_shuffles(facts["accepted"])
+    assert "amount" not in _before_shuffles(facts["accepted_keys"])[0].split("Scan")[0]

@@ -128,24 +128,23 @@ def layer_facts(
     mart: DataFrame,
     categories: list[str],
 ) -> dict[str, DataFrame]:
-    """One single-row aggregate per layer holding every number the checks need.
+    """Single-row aggregates holding every number the checks need.
 
-    Each is one job with one partially aggregated shuffle; nothing but these
-    rows is ever collected.
+    Each is one job with one partially aggregated shuffle at most. Accepted
+    rows have two, so that only their ids are shuffled. Nothing but these rows
+    is ever collected.
     """
     outside = ~F.coalesce(F.col("merchant_category").isin(categories), F.lit(False))
     return {
         "customers": customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)),
                        F.lit(0)).cast("long").alias("bad_customer_keys")),
-        "accepted": accepted.groupBy("txn_id").agg(
-            F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"), F.count_if(outside).alias("_outside"),
-        ).agg(
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_accepted"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("accepted_rows"),
-            F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("accepted_amount"),
-            F.coalesce(F.sum("_outside"), F.lit(0)).cast("long").alias("outside_domain"),
+        "accepted": accepted.agg(
+            F.count(F.lit(1)).cast("long").alias("accepted_rows"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("accepted_amount"),
+            F.count_if(outside).cast("long").alias("outside_domain"),
         ),
+        "accepted_keys": duplicate_surplus(accepted, "txn_id").withColumnRenamed("surplus", "repeated_accepted"),
         "rejects": rejects.agg(
             F.count(F.lit(1)).cast("long").alias("reject_rows"),
             F.count_if(~F.coalesce(F.col("reason").isin(list(REJECT_REASONS)), F.lit(False))).cast("long")
@@ -178,7 +177,7 @@ def report_rows(facts: dict[str, dict]) -> list[tuple[str, str, str, bool]]:
     c, a, r, w, m = facts["customers"], facts["accepted"], facts["rejects"], facts["raw"], facts["mart"]
     observed = {
         "customer_key_unique": c["bad_customer_keys"],
-        "accepted_key_unique": a["repeated_accepted"],
+        "accepted_key_unique": facts["accepted_keys"]["repeated_accepted"],
         "funnel_balances": w["raw_rows"] - w["dropped_copies"] - r["reject_rows"] - a["accepted_rows"],
         "reasons_known": r["unknown_reasons"],
         "categories_canonical": a["outside_domain"],
@@ -200,8 +199,8 @@ def validation_report(
 ) -> DataFrame:
     """One row per check (check, observed, expected, passed), every check always reported.
 
-    Observed and expected are plain decimal text. The five layer aggregates
-    run as five jobs; the report is built from their single rows.
+    Observed and expected are plain decimal text. The layer aggregates run
+    side by side as one job each; the report is built from their single rows.
     """
     facts = layer_facts(customers, raw, accepted, rejects, mart, categories)
     values = run_concurrently({name: (lambda df=df: df.first().asDict()) for name, df in facts.items()})
