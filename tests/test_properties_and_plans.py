@@ -126,3 +126,9 @@ def test_checks_shuffle_only_the_ids_of_accepted_rows(spark):
     facts = validation.layer_facts(*_small_layers(spark), CATEGORIES)
     assert not _before_shuffles(facts["accepted"])
     assert "amount" not in _before_shuffles(facts["accepted_keys"])[0].split("Scan")[0]
+
+
+def test_leaders_are_chosen_before_the_shuffle(spark):
+    *_, mart = _small_layers(spark)
+    (below,) = _before_shuffles(questions.leader_comparison(mart))
+    assert "partial_min_by" in below

@@ -6,8 +6,8 @@ spend, ties to the alphabetically first category; its *count leader* is the
 cell with the most transactions, same tie-break. Both are ranked afresh from
 the mart's measures.
 
-Leaders are computed with windows over (customer, month), whose partitions
-hold at most one row per category, and every per-customer roll-up is an
+Leaders are computed with windows or aggregates over (customer, month), whose
+groups hold at most one row per category, and every per-customer roll-up is an
 ordinary partial aggregate, so no step depends on how many rows a customer
 has in the raw feed.
 """
@@ -76,20 +76,14 @@ def count_leaders(mart: DataFrame) -> DataFrame:
 def leader_comparison(mart: DataFrame) -> DataFrame:
     """Spend leader and count leader per customer-month, and whether they disagree.
 
-    Both ranks run over the same (customer, month) partitioning, so one
-    shuffle serves both and the pairing needs no self-join.
+    Both come from one aggregate, so each task sends at most one row per
+    customer-month through the shuffle, whatever the number of categories.
     """
-    w = Window.partitionBy(*CM)
-    ranked = mart.select(*CM, "merchant_category", "spend", "txns").select(
-        *CM, "merchant_category",
-        F.row_number().over(w.orderBy(*_spend_order())).alias("_by_spend"),
-        F.row_number().over(w.orderBy(*_count_order())).alias("_by_count"),
-    ).filter((F.col("_by_spend") == 1) | (F.col("_by_count") == 1))
-    paired = ranked.groupBy(*CM).agg(
-        F.max(F.when(F.col("_by_spend") == 1, F.col("merchant_category"))).alias("spend_leader"),
-        F.max(F.when(F.col("_by_count") == 1, F.col("merchant_category"))).alias("count_leader"),
-    )
-    return paired.withColumn("disagrees", F.col("spend_leader") != F.col("count_leader"))
+    def leader(measure: str):
+        return F.min_by("merchant_category", F.struct(-F.col(measure), "merchant_category"))
+
+    leaders = mart.groupBy(*CM).agg(leader("spend").alias("spend_leader"), leader("txns").alias("count_leader"))
+    return leaders.withColumn("disagrees", F.col("spend_leader") != F.col("count_leader"))
 
 
 def leader_endpoints(mart: DataFrame) -> DataFrame:
