@@ -137,3 +137,10 @@ def test_leader_pivot_matches_leaders(spark):
     assert wide["C2"]["2025-02"] == "Travel" and wide["C2"]["2025-01"] is None
     fixed = questions.leader_pivot(m, ["2025-03"]).columns
     assert fixed == ["customer_id", "2025-03"]
+
+
+def test_share_and_flag_need_one_sort(spark):
+    cells = spark.createDataFrame([("C1", "2025-01", "Fuel", 1, D(1)), ("C1", "2025-01", "Dining", 1, D(3))],
+                                  "customer_id string, month string, merchant_category string, txns bigint, spend decimal(22,2)")
+    mart = mart_plan.share_and_dominant(cells)
+    assert mart._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
